@@ -1,0 +1,71 @@
+"""A keyed table kept as numbered Parquet versions, for upserts without a table format.
+
+Each merge writes a complete new version ``v=<n>`` next to the old ones and
+a log of the batch keys merged so far.  A version counts only once Spark
+has committed it (its ``_SUCCESS`` marker exists), so a job that dies
+mid-write leaves the previous version in force.  Old versions are kept.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracklink.session import list_names, path_exists
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        found = []
+        for name in list_names(self.spark, f"{self.path}/data"):
+            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/data/{name}/_SUCCESS"):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def latest_version(self) -> int | None:
+        versions = self._versions()
+        return versions[-1] if versions else None
+
+    def read(self) -> DataFrame:
+        version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={version:08d}")
+
+    def merged_keys(self) -> set[str]:
+        version = self.latest_version()
+        if version is None:
+            return set()
+        log = self.spark.read.parquet(f"{self.path}/log/v={version:08d}")
+        return {r["batch_key"] for r in log.collect()}
+
+    def merge(
+        self,
+        batch_keys: Iterable[str],
+        batch_rows: Callable[[list[str]], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> bool:
+        """Merge the batches not merged yet; returns False when there was nothing new.
+
+        ``batch_rows(keys)`` gives the new rows already reduced to one row per
+        table key; ``combine(current, new)`` gives the next version.
+        """
+        done = self.merged_keys()
+        new_keys = sorted(set(batch_keys) - done)
+        if not new_keys:
+            return False
+        previous = self.latest_version()
+        version = 0 if previous is None else previous + 1
+        nxt = combine(self.read(), batch_rows(new_keys))
+        keys = self.spark.createDataFrame([(k,) for k in sorted(done | set(new_keys))], "batch_key STRING")
+        # The log is written first; the version becomes visible only with its data's commit marker.
+        keys.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/log/v={version:08d}")
+        nxt.write.mode("overwrite").parquet(f"{self.path}/data/v={version:08d}")
+        return True
