@@ -31,7 +31,11 @@ SHIP_ONCE_SCHEMA = (
 
 def new_files(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of newly arrived ``*.csv`` files of the inbox: path, name and modification time."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.csv")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("pathGlobFilter", "*.csv")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox).select("path", "modificationTime")
