@@ -4,8 +4,10 @@ A window partitioned only by shop puts a whole shop into one task.  Instead
 the rows are range-partitioned on (group, order keys), which splits even a
 hot group over many tasks, sorted within partitions, and numbered by their
 position.  A small table of per-(partition, group) counts gives each
-partition's first number.  The range exchange is used twice in one plan and
-is reused, so both uses see the same partitions.
+partition's first number.  The positioned rows are checkpointed to the
+shared checkpoint folder before they are counted and numbered, so both
+uses see the very same partitions even if adaptive execution coalesces
+partitions differently or a task is retried on another executor.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklink.session import checkpoint_root
+
 
 def number_within(
     df: DataFrame,
@@ -37,6 +41,8 @@ def number_within(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     runs = tagged.groupBy("_part", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )

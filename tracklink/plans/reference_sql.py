@@ -1,7 +1,210 @@
-"""DuckDB SQL that states what some of the jobs return, over the stored tables as views.
+"""DuckDB SQL stating what some of the jobs return, over the stored tables as views.
 
-Each constant is named for the relation it computes; the test suite runs
-them on the same tables and compares the rows with the Spark jobs.
+The views carry the table names (shop_settings, run_profiles, order_headers,
+order_items, manifest_lines, submission_acks, status_responses).  Each
+constant is named for the relation it computes; shared steps are common
+table expressions.  The default profile is 'daily' and the carrier 'DPD-NL'.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Missing-value tokens of the manifest reader, as an SQL list.
+_NULL_TOKENS_SQL = (
+    "'', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', "
+    "'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"
+)
+
+_SHOPS = """
+names AS (
+  SELECT DISTINCT trim(unnest(string_split(lower(enabled_shops), ','))) AS shop_key
+  FROM run_profiles WHERE profile = 'daily'
+),
+shops AS (
+  SELECT s.shop_key, s.shop_pattern, s.shop_letter
+  FROM names n JOIN shop_settings s ON s.shop_key = n.shop_key
+  WHERE n.shop_key <> ''
+)"""
+
+_OPEN_ITEMS = _SHOPS + """,
+open_items AS (
+  SELECT s.shop_key, h.order_ref, CAST(split_part(h.order_ref, '_', 1) AS BIGINT) AS order_id,
+         h.placed_at, i.item_id, i.salutation, i.first_name, i.surname, i.zip, i.offer_ref, i.ean
+  FROM order_headers h
+  JOIN shops s ON ilike_escape(h.shop, s.shop_pattern, '\\')
+  JOIN order_items i ON i.order_ref = h.order_ref
+  WHERE h.active = 1
+)"""
+
+_ROWS = """
+split_lines AS (
+  SELECT file_name, line_no, line,
+         list_transform(
+           regexp_extract_all(';' || line, ';("(?:[^"]|"")*"|[^;"]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
+         ) AS fields
+  FROM manifest_lines
+),
+heads AS (SELECT file_name, fields AS names FROM split_lines WHERE line_no = 1),
+raw_rows AS (
+  SELECT d.file_name, d.line_no,
+         d.fields[list_position(h.names, 'parcel_number')] AS parcel_number,
+         d.fields[list_position(h.names, 'parcel_reference1')] AS parcel_ref,
+         d.fields[list_position(h.names, 'recipient_zip')] AS recipient_zip
+  FROM split_lines d JOIN heads h USING (file_name)
+  WHERE d.line_no > 1 AND d.line <> ''
+),
+manifest_rows AS (
+  SELECT file_name, line_no,
+         CASE WHEN parcel_number IN (""" + _NULL_TOKENS_SQL + """) THEN NULL ELSE parcel_number END AS parcel_number,
+         CASE WHEN parcel_ref IN (""" + _NULL_TOKENS_SQL + """) THEN NULL ELSE parcel_ref END AS parcel_ref,
+         CASE WHEN recipient_zip IN (""" + _NULL_TOKENS_SQL + """) THEN NULL ELSE recipient_zip END AS recipient_zip
+  FROM raw_rows
+)"""
+
+_PARCELS = _ROWS + """,
+numbered_rows AS (
+  SELECT *, split_part(parcel_ref, '_', 1) AS p FROM manifest_rows
+),
+valued_rows AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(p, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CASE WHEN regexp_matches(p, '[eE]') THEN TRY_CAST(TRY_CAST(p AS DOUBLE) AS DECIMAL(38, 18))
+                   ELSE TRY_CAST(p AS DECIMAL(38, 18)) END END AS d
+  FROM numbered_rows
+),
+parcels AS (
+  SELECT file_name, line_no, parcel_number, parcel_ref, recipient_zip,
+         CAST(d AS BIGINT) AS order_id, string_split(parcel_ref, '_')[2:] AS item_refs
+  FROM valued_rows
+  WHERE d IS NOT NULL AND d = floor(d)
+    AND d BETWEEN -9223372036854775808 AND 9223372036854775807
+)"""
+
+_ASSIGNMENTS = _OPEN_ITEMS + "," + _PARCELS + """,
+candidates AS (
+  SELECT o.shop_key, o.order_ref, o.order_id, o.placed_at, o.item_id, o.offer_ref, o.ean, o.zip,
+         p.file_name, p.line_no, p.parcel_number, p.item_refs
+  FROM open_items o JOIN parcels p
+    ON p.order_id = o.order_id AND o.zip IS NOT DISTINCT FROM p.recipient_zip
+),
+assignments AS (
+  SELECT shop_key, item_id, order_id, order_ref, placed_at, zip, parcel_number, file_name, line_no
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY shop_key, item_id
+      ORDER BY placed_at DESC NULLS LAST, order_ref ASC NULLS FIRST, file_name ASC NULLS FIRST,
+               line_no ASC NULLS FIRST, offer_ref ASC NULLS FIRST, ean ASC NULLS FIRST) AS rn
+    FROM candidates)
+  WHERE rn = 1
+),
+requests AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY shop_key ORDER BY placed_at DESC NULLS LAST, order_ref, item_id) AS request_seq
+  FROM assignments
+)"""
+
+_PROCESS_IDS = """
+acks_with_ids AS (
+  SELECT *,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+      CASE WHEN json_type(body, '$.processStatusId') = 'VARCHAR'
+                AND json_extract_string(body, '$.processStatusId') <> ''
+             THEN json_extract_string(body, '$.processStatusId')
+           WHEN json_type(body, '$.processStatusId') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+             THEN json_extract(body, '$.processStatusId')::VARCHAR
+      END
+    END AS process_id
+  FROM submission_acks
+),
+poll_ids AS (
+  SELECT shop_key, process_id, min(sent_at) AS first_sent_at
+  FROM acks_with_ids WHERE process_id IS NOT NULL GROUP BY 1, 2
+),
+poll_list AS (
+  SELECT shop_key, process_id,
+         'https://api.example.invalid/shared/process-status/' || process_id AS url,
+         row_number() OVER (PARTITION BY shop_key ORDER BY first_sent_at, process_id) AS poll_seq
+  FROM poll_ids
+)"""
+
+ENABLED_SHOPS_SQL = "WITH " + _SHOPS + "\nSELECT shop_key, shop_pattern, shop_letter FROM shops"
+
+OPEN_ITEMS_SQL = "WITH " + _OPEN_ITEMS + "\nSELECT * FROM open_items"
+
+MANIFEST_ROWS_SQL = "WITH " + _ROWS + "\nSELECT * FROM manifest_rows"
+
+LOAD_PARCELS_SQL = "WITH " + _PARCELS + "\nSELECT * FROM parcels"
+
+MATCH_CANDIDATES_SQL = "WITH " + _ASSIGNMENTS + "\nSELECT * FROM candidates"
+
+TRACKING_ASSIGNMENTS_SQL = "WITH " + _ASSIGNMENTS + "\nSELECT * FROM assignments"
+
+SHIPMENT_REQUESTS_SQL = "WITH " + _ASSIGNMENTS + """
+SELECT shop_key, request_seq, CAST((request_seq - 1) // 100 AS INTEGER) AS batch_no, order_id, item_id,
+       parcel_number,
+       '{"orderItems":[{"orderItemId":' || to_json(item_id) || '}],"shipmentReference":null,'
+       || '"transport":{"transporterCode":"DPD-NL","trackAndTrace":'
+       || coalesce(CAST(to_json(parcel_number) AS VARCHAR), 'null') || '}}' AS body
+FROM requests"""
+
+POLL_STATUS_LIST_SQL = "WITH " + _PROCESS_IDS + """
+SELECT shop_key, process_id, url, poll_seq, CAST((poll_seq - 1) // 100 AS INTEGER) AS batch_no
+FROM poll_list"""
+
+UNMATCHED_OPEN_ITEMS_SQL = "WITH " + _ASSIGNMENTS + """
+SELECT shop_key, item_id, order_ref, order_id, placed_at, zip FROM (
+  SELECT o.*, row_number() OVER (
+    PARTITION BY o.shop_key, o.item_id
+    ORDER BY o.placed_at DESC NULLS LAST, o.order_ref ASC NULLS FIRST, o.offer_ref ASC NULLS FIRST,
+             o.ean ASC NULLS FIRST) AS rn
+  FROM open_items o
+  WHERE NOT EXISTS (SELECT 1 FROM assignments a WHERE a.shop_key = o.shop_key AND a.item_id = o.item_id))
+WHERE rn = 1"""
+
+ORDERS_WITHOUT_ITEMS_SQL = """
+SELECT h.order_ref, h.active, h.shop, h.placed_at FROM order_headers h
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_ref = h.order_ref)"""
+
+TOP_OPEN_EANS_SQL = "WITH " + _OPEN_ITEMS + """
+SELECT CAST(row_number() OVER (ORDER BY open_rows DESC, ean) AS INTEGER) AS top_rank, ean, open_rows
+FROM (SELECT ean, count(*) AS open_rows FROM open_items WHERE ean IS NOT NULL GROUP BY ean)
+ORDER BY top_rank LIMIT 20"""
+
+SHOP_MATCH_RATES_SQL = "WITH " + _ASSIGNMENTS + """
+SELECT s.shop_key, coalesce(o.n, 0) AS open_items, coalesce(a.n, 0) AS matched,
+       coalesce(o.n, 0) - coalesce(a.n, 0) AS unmatched,
+       CASE WHEN coalesce(o.n, 0) > 0 THEN coalesce(a.n, 0) / o.n END AS match_rate
+FROM shops s
+LEFT JOIN (SELECT shop_key, count(DISTINCT item_id) AS n FROM open_items GROUP BY 1) o USING (shop_key)
+LEFT JOIN (SELECT shop_key, count(*) AS n FROM assignments GROUP BY 1) a USING (shop_key)"""
+
+BATCH_SUMMARY_SQL = "WITH " + _ASSIGNMENTS + """
+SELECT shop_key, CAST((request_seq - 1) // 100 AS INTEGER) AS batch_no, count(*) AS requests,
+       min(request_seq) AS first_seq, max(request_seq) AS last_seq, count(DISTINCT order_id) AS orders
+FROM requests GROUP BY 1, 2"""
+
+UNPARSED_REFERENCES_SQL = "WITH " + _PARCELS + """
+SELECT r.file_name, r.line_no, r.parcel_number, r.parcel_ref,
+  CASE WHEN r.parcel_ref IS NULL THEN 'null_ref'
+       WHEN r.p = 'RET' THEN 'return'
+       WHEN r.d IS NULL THEN CASE WHEN regexp_full_match(r.p, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                  THEN 'out_of_range' ELSE 'not_numeric' END
+       WHEN r.d <> floor(r.d) THEN 'fractional'
+       ELSE 'out_of_range' END AS reason
+FROM valued_rows r
+WHERE NOT EXISTS (SELECT 1 FROM parcels p WHERE p.file_name = r.file_name AND p.line_no = r.line_no)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "enabled_shops": ENABLED_SHOPS_SQL,
+    "open_items": OPEN_ITEMS_SQL,
+    "manifest_rows": MANIFEST_ROWS_SQL,
+    "load_parcels": LOAD_PARCELS_SQL,
+    "match_candidates": MATCH_CANDIDATES_SQL,
+    "tracking_assignments": TRACKING_ASSIGNMENTS_SQL,
+    "shipment_requests": SHIPMENT_REQUESTS_SQL,
+    "poll_status_list": POLL_STATUS_LIST_SQL,
+    "unmatched_open_items": UNMATCHED_OPEN_ITEMS_SQL,
+    "orders_without_items": ORDERS_WITHOUT_ITEMS_SQL,
+    "top_open_eans": TOP_OPEN_EANS_SQL,
+    "shop_match_rates": SHOP_MATCH_RATES_SQL,
+    "batch_summary": BATCH_SUMMARY_SQL,
+    "unparsed_references": UNPARSED_REFERENCES_SQL,
+}
