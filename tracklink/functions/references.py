@@ -7,30 +7,14 @@ carry the order number before the first underscore.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest number of integer digits a signed 64-bit value can have.
-_MAX_LONG_DIGITS = 19
-
-# Sign, integer digits, fraction digits and exponent of a decimal number.
-_DECIMAL_TEXT = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+# A decimal number: optional sign, digits with an optional point, optional exponent.
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _STRICT_INTEGER = r"^[+-]?[0-9]+$"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda binding).
-
-    Filters on derived columns are pushed down by substituting the column
-    definitions; binding an intermediate value through a one-element
-    ``transform`` keeps the substituted expression linear in size instead of
-    copying the intermediate into every place it is used.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def order_number_text(ref: Column) -> Column:
     """The text before the first ``_``, or all of it when there is none."""
     return F.substring_index(ref, "_", 1)
@@ -41,62 +25,8 @@ def item_refs(ref: Column) -> Column:
 
     ``'1'`` gives ``[]``, ``'1_'`` gives ``['']`` and ``'1__2'`` gives ``['', '2']``.
     """
-    return let(F.split(ref, "_", -1), lambda parts: F.slice(parts, 2, F.size(parts) - 1))
-
-
-def _exponent(text: Column) -> Column:
-    clamp = F.lit(1_000_000)
-    value = F.when(text == "", F.lit(0)).otherwise(
-        F.coalesce(text.try_cast("int"), F.when(text.startswith("-"), -clamp).otherwise(clamp))
-    )
-    return F.greatest(F.least(value, clamp), -clamp)
-
-
-def _from_shape(s: Column) -> Column:
-    sig_len = F.length(s["sig"])
-    is_zero = s["sig"] == ""
-    int_width = s["point"] - s["lead"]
-    integral = is_zero | (s["lead"] + sig_len <= s["point"])
-    fits = is_zero | (int_width <= _MAX_LONG_DIGITS)
-    pad = F.greatest(F.least(int_width - sig_len, F.lit(_MAX_LONG_DIGITS)), F.lit(0))
-    integer_text = F.when(is_zero, F.lit("0")).otherwise(F.concat(s["sig"], F.repeat(F.lit("0"), pad)))
-    value = F.when(s["num"] & integral & fits, F.concat(s["sign"], integer_text).try_cast("long"))
-    reason = (
-        F.when(s["ref_null"], F.lit("null_ref"))
-        .when(s["text"] == "RET", F.lit("return"))
-        .when(~s["num"], F.lit("not_numeric"))
-        .when(~integral, F.lit("fractional"))
-        .when(value.isNull(), F.lit("out_of_range"))
-    )
-    return F.struct(F.when(reason.isNull(), value).alias("order_id"), reason.alias("reason"))
-
-
-def _from_parts(p: Column) -> Column:
-    digits = F.concat(p["int"], p["frac"])
-    stripped = F.regexp_replace(digits, "^0+", "")
-    shape = F.struct(
-        p["ref_null"].alias("ref_null"),
-        p["text"].alias("text"),
-        p["sign"].alias("sign"),
-        (F.coalesce(p["text"].rlike(_DECIMAL_TEXT), F.lit(False)) & (F.length(digits) > 0)).alias("num"),
-        (F.length(digits) - F.length(stripped)).alias("lead"),
-        F.regexp_replace(stripped, "0+$", "").alias("sig"),
-        (F.length(p["int"]) + _exponent(p["exp"])).alias("point"),
-    )
-    return let(shape, _from_shape)
-
-
-def _from_text(t: Column) -> Column:
-    text = t["text"]
-    parts = F.struct(
-        t["ref_null"].alias("ref_null"),
-        text.alias("text"),
-        F.regexp_extract(text, _DECIMAL_TEXT, 1).alias("sign"),
-        F.regexp_extract(text, _DECIMAL_TEXT, 2).alias("int"),
-        F.regexp_extract(text, _DECIMAL_TEXT, 3).alias("frac"),
-        F.regexp_extract(text, _DECIMAL_TEXT, 4).alias("exp"),
-    )
-    return let(parts, _from_parts)
+    parts = F.split(ref, "_", -1)
+    return F.slice(parts, 2, F.size(parts) - 1)
 
 
 def classify_order_number(ref: Column) -> Column:
@@ -110,16 +40,39 @@ def classify_order_number(ref: Column) -> Column:
     why: ``null_ref``, ``return`` (prefix ``RET``), ``fractional``,
     ``out_of_range`` or ``not_numeric``.
 
-    The test is exact: the digits are shifted by the exponent as text, so no
-    floating point rounding is involved.
+    Plain decimals are decided on the text (the fraction must be all zeros,
+    the integer part must fit a long), so no rounding is involved; numbers
+    with an exponent go through a 38-digit decimal.  Only built-in,
+    code-generated expressions are used.
     """
-    start = F.struct(ref.isNull().alias("ref_null"), F.coalesce(order_number_text(ref), F.lit("")).alias("text"))
-    return let(start, _from_text)
+    text = order_number_text(ref)
+    valid = F.coalesce(text.rlike(_DECIMAL_TEXT), F.lit(False))
+    has_exp = text.contains("e") | text.contains("E")
+    int_part = F.substring_index(text, ".", 1)
+    int_text = F.when(int_part.isin("", "+", "-"), F.concat(int_part, F.lit("0"))).otherwise(int_part)
+    frac = F.when(F.instr(text, ".") > 0, F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    plain_integral = F.btrim(frac, F.lit("0")) == ""
+    plain_value = int_text.try_cast("long")
+    mantissa_nonzero = F.substring_index(F.lower(text), "e", 1).rlike("[1-9]")
+    negative_exp = F.lower(text).contains("e-")
+    d = text.try_cast("decimal(38,18)")
+    exp_integral = (d == F.floor(d)) & ~((d == 0) & mantissa_nonzero)
+    reason = (
+        F.when(ref.isNull(), F.lit("null_ref"))
+        .when(text == "RET", F.lit("return"))
+        .when(~valid, F.lit("not_numeric"))
+        .when(has_exp & d.isNull() & negative_exp, F.lit("fractional"))
+        .when(has_exp & d.isNull(), F.lit("out_of_range"))
+        .when(has_exp & ~exp_integral, F.lit("fractional"))
+        .when(has_exp & d.try_cast("long").isNull(), F.lit("out_of_range"))
+        .when(~has_exp & ~plain_integral, F.lit("fractional"))
+        .when(~has_exp & plain_value.isNull(), F.lit("out_of_range"))
+    )
+    value = F.when(has_exp, d.try_cast("long")).otherwise(plain_value)
+    return F.struct(F.when(reason.isNull(), value).alias("order_id"), reason.alias("reason"))
 
 
 def strict_order_id(ref: Column) -> Column:
     """Order number of an ``order_ref`` as a signed 64-bit integer of digits, else null."""
-    return let(
-        order_number_text(ref),
-        lambda text: F.when(text.rlike(_STRICT_INTEGER), text.try_cast("long")),
-    )
+    text = order_number_text(ref)
+    return F.when(text.rlike(_STRICT_INTEGER), text.try_cast("long"))

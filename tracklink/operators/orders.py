@@ -28,31 +28,35 @@ def open_items(
     integer before the first ``_`` of ``order_ref``; when an output row has
     none the job fails, as the downstream requests need a numeric order id.
 
-    The failure is checked eagerly on the output rows: an error raised inside
-    the expression would be pushed below the shop join by filter inference
-    and fire on orders that are not open items at all.
+    The failure is checked eagerly on the open headers that have items: an
+    error raised inside the expression would be pushed below the shop join
+    by filter inference and fire on orders that are not open items at all.
     """
     headers = assign_shops(
         active_headers(order_headers).select("order_ref", "shop", "placed_at"), shops
     ).drop("shop")
     items = order_items.select("order_ref", *ITEM_COLUMNS)
-    result = headers.join(items, "order_ref").select(
+    if check:
+        fail_on_missing_order_id(headers, items)
+    return headers.join(items, "order_ref").select(
         "shop_key",
         "order_ref",
         strict_order_id(F.col("order_ref")).alias("order_id"),
         "placed_at",
         *ITEM_COLUMNS,
     )
-    if check:
-        fail_on_missing_order_id(result)
-    return result
 
 
-def fail_on_missing_order_id(rows: DataFrame) -> None:
-    """Fail naming an ``order_ref`` whose order number is not a 64-bit integer."""
-    bad = rows.where(F.col("order_id").isNull()).select("order_ref").limit(1).collect()
-    if bad:
-        raise ValueError(f"order_ref has no integer order number: {bad[0]['order_ref']}")
+def fail_on_missing_order_id(headers: DataFrame, items: DataFrame) -> None:
+    """Fail naming an open ``order_ref`` with items whose order number is not a 64-bit integer.
+
+    Only the few headers without a number meet the items, so adaptive
+    execution broadcasts them and the item table is scanned, not shuffled.
+    """
+    bad = headers.where(strict_order_id(F.col("order_ref")).isNull()).select("order_ref")
+    found = items.select("order_ref").join(bad, "order_ref").limit(1).collect()
+    if found:
+        raise ValueError(f"order_ref has no integer order number: {found[0]['order_ref']}")
 
 
 def orders_without_items(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:

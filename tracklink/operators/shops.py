@@ -32,12 +32,12 @@ def enabled_shops(run_profiles: DataFrame, shop_settings: DataFrame, profile: st
         F.sum(F.col("shop_pattern").isNull().cast("int")).alias("unknown"),
         F.min(F.when(F.col("shop_pattern").isNull(), F.col("shop_key"))).alias("first_unknown"),
     ).collect()[0]
-    if run_profiles.where(F.col("profile") == profile).limit(1).count() == 0:
-        raise ValueError(f"unknown run profile: {profile}")
     if check["unknown"]:
         raise ValueError(f"profile {profile} enables an unknown shop: {check['first_unknown']}")
     if check["shops"] > MAX_SHOPS:
         raise ValueError(f"profile {profile} enables {check['shops']} shops, more than {MAX_SHOPS}")
+    if check["shops"] == 0 and run_profiles.where(F.col("profile") == profile).limit(1).count() == 0:
+        raise ValueError(f"unknown run profile: {profile}")
     return resolved
 
 

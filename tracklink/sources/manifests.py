@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tracklink.functions.csv_fields import NULL_TOKENS, null_if_token, split_fields
+from tracklink.functions.csv_fields import NULL_TOKENS, SEPARATOR, null_if_token, split_fields
 
 REQUIRED_COLUMNS = ("parcel_number", "parcel_reference1", "recipient_zip")
 LINES_SCHEMA = "file_name STRING, line_no INT, line STRING"
@@ -75,49 +75,68 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_required_columns(lines: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> None:
-    """Fail naming a file whose header lacks one of the required columns."""
-    missing = [~F.array_contains(F.col("names"), name) for name in required]
+def header_summary(lines: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS):
+    """One small job over the header lines: widest header, and files lacking a required column."""
     lacking = F.lit(False)
-    for cond in missing:
-        lacking = lacking | cond
-    row = (
-        _headers(lines)
-        .where(lacking)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("first"))
-        .collect()[0]
-    )
-    if row["n"]:
+    for name in required:
+        lacking = lacking | ~F.array_contains(F.col("names"), name)
+    return _headers(lines).agg(
+        F.max(F.size("names")).alias("width"),
+        F.sum(lacking.cast("int")).alias("lacking"),
+        F.min(F.when(lacking, F.col("file_name"))).alias("first_lacking"),
+    ).collect()[0]
+
+
+def check_required_columns(lines: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> int:
+    """Fail naming a file whose header lacks a required column; returns the widest header."""
+    required = list(required)
+    summary = header_summary(lines, required)
+    if summary["lacking"]:
         raise ValueError(
-            f"manifest file {row['first']} lacks one of the columns {', '.join(required)}"
-            f" ({row['n']} file(s) in all)"
+            f"manifest file {summary['first_lacking']} lacks one of the columns {', '.join(required)}"
+            f" ({summary['lacking']} file(s) in all)"
         )
+    return int(summary["width"] or 0)
+
+
+def parse_fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a line with Spark's CSV parser (quotes and ``""`` escapes).
+
+    Empty and absent fields both come back as null, which is what every
+    missing-value token turns into anyway.
+    """
+    width = max(width, 1)
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.from_csv(line, F.lit(schema), {"sep": SEPARATOR, "quote": '"', "escape": '"'})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def manifest_fields(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header names and their raw field texts.
+def manifest_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Data lines with their file's header names and their parsed fields.
 
     Returns ``(file_name, line_no, line, names, fields)``; blank lines are not
     data.  The header table has one row per file and is joined on
     ``file_name``; adaptive execution broadcasts it when it is small.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "file_name", "line_no", "line", split_fields(F.col("line")).alias("fields")
+        "file_name", "line_no", "line", parse_fields(F.col("line"), width).alias("fields")
     )
     return data.join(_headers(lines), "file_name")
 
 
 def field_by_name(name: str) -> Column:
-    """The raw text of the named column for a row of :func:`manifest_fields`."""
+    """The text of the named column for a row of :func:`manifest_fields`."""
     return F.get(F.col("fields"), F.array_position(F.col("names"), F.lit(name)).cast("int") - 1)
 
 
 def manifest_columns(
-    lines: DataFrame, columns: Sequence[str], aliases: Sequence[str] | None = None
+    lines: DataFrame, columns: Sequence[str], aliases: Sequence[str] | None = None, width: int | None = None
 ) -> DataFrame:
     """``(file_name, line_no, *columns)`` with missing-value tokens read as null."""
     aliases = list(aliases or columns)
-    return manifest_fields(lines).select(
+    if width is None:
+        width = int(header_summary(lines, [])["width"] or 0)
+    return manifest_fields(lines, width).select(
         "file_name",
         "line_no",
         *[null_if_token(field_by_name(c)).alias(a) for c, a in zip(columns, aliases)],
@@ -129,18 +148,25 @@ def manifest_rows(lines: DataFrame, check: bool = True) -> DataFrame:
 
     Values stay as written (white space and leading zeros included) except the
     missing-value tokens, which read as null.  A file lacking a required column
-    fails the job with its name.
+    fails the job with its name (unless ``check`` is off, when its missing
+    columns read as null).
     """
-    if check:
-        check_required_columns(lines)
+    width = check_required_columns(lines) if check else None
     return manifest_columns(
-        lines, REQUIRED_COLUMNS, ["parcel_number", "parcel_ref", "recipient_zip"]
+        lines, REQUIRED_COLUMNS, ["parcel_number", "parcel_ref", "recipient_zip"], width
     )
 
 
 def raw_required_fields(lines: DataFrame) -> DataFrame:
-    """The three required columns before nulling, one row per (line, column)."""
-    fields = manifest_fields(lines)
+    """The three required columns before nulling, one row per (line, column).
+
+    Fields are split exactly here, so an empty field (``''``) and an absent
+    one (null) stay apart.
+    """
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+        "file_name", "line_no", split_fields(F.col("line")).alias("fields")
+    )
+    fields = data.join(_headers(lines), "file_name")
     stacked = F.explode(
         F.array(*[
             F.struct(F.lit(c).alias("column_name"), field_by_name(c).alias("token"))
