@@ -192,6 +192,162 @@ SELECT r.file_name, r.line_no, r.parcel_number, r.parcel_ref,
 FROM valued_rows r
 WHERE NOT EXISTS (SELECT 1 FROM parcels p WHERE p.file_name = r.file_name AND p.line_no = r.line_no)"""
 
+
+# Acknowledgements, polls and statuses ----------------------------------------------
+
+_SUCCESS = "coalesce(http_status BETWEEN 200 AND 299, false)"
+
+_IS_OBJECT = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+
+
+def _text_field(body: str, key: str) -> str:
+    """A top-level field as text: strings as such, other JSON values as JSON text, JSON null as NULL."""
+    path = f"'$.\"{key}\"'"
+    safe = f"(CASE WHEN json_valid({body}) THEN {body} END)"
+    return (
+        f"CASE WHEN json_type({safe}) = 'OBJECT' THEN "
+        f"CASE json_type({safe}, {path}) WHEN 'VARCHAR' THEN json_extract_string({safe}, {path}) "
+        f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({safe}, {path}) AS VARCHAR) END END"
+    )
+
+
+_LATEST = """
+latest AS (
+  SELECT shop_key, process_status_id, polled_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY shop_key, process_status_id
+                                 ORDER BY polled_at DESC, body DESC) AS rn
+    FROM status_responses WHERE """ + _SUCCESS + " AND " + _IS_OBJECT + """)
+  WHERE rn = 1
+),
+latest_status AS (
+  SELECT shop_key, process_status_id, polled_at,
+         """ + _text_field("body", "status") + """ AS status,
+         """ + _text_field("body", "entityId") + """ AS entity_id,
+         """ + _text_field("body", "errorMessage") + """ AS error_message
+  FROM latest
+)"""
+
+LATEST_PROCESS_STATUS_SQL = "WITH " + _LATEST + "\nSELECT * FROM latest_status"
+
+REJECTED_SUBMISSIONS_SQL = "WITH " + _PROCESS_IDS + """
+SELECT shop_key, item_id, parcel_number, sent_at, http_status,
+       CASE WHEN http_status IS NULL THEN 'no_answer'
+            WHEN NOT (http_status BETWEEN 200 AND 299) THEN 'http_error'
+            ELSE 'no_process_id' END AS reason,
+       coalesce(""" + _text_field("body", "detail") + ", " + _text_field("body", "title") + """) AS detail
+FROM acks_with_ids
+WHERE http_status IS NULL OR NOT (http_status BETWEEN 200 AND 299) OR process_id IS NULL"""
+
+FAILED_POLLS_SQL = "WITH " + _PROCESS_IDS + """
+SELECT p.shop_key, p.process_id, count(s.shop_key) AS polls
+FROM poll_list p
+LEFT JOIN status_responses s
+  ON s.shop_key = p.shop_key AND CAST(s.process_status_id AS VARCHAR) = p.process_id
+GROUP BY 1, 2
+HAVING NOT coalesce(bool_or(coalesce(s.http_status BETWEEN 200 AND 299, false)), false)"""
+
+PENDING_PROCESSES_SQL = "WITH " + _PROCESS_IDS + "," + _LATEST + """
+SELECT p.shop_key, p.process_id, l.status AS last_status, l.polled_at AS last_polled_at
+FROM poll_list p LEFT JOIN latest_status l
+  ON l.shop_key = p.shop_key AND l.process_status_id = TRY_CAST(p.process_id AS BIGINT)
+WHERE l.shop_key IS NULL OR l.status = 'PENDING'"""
+
+STATUS_OUTCOME_SUMMARY_SQL = "WITH " + _PROCESS_IDS + "," + _LATEST + """
+SELECT p.shop_key,
+       CASE WHEN l.shop_key IS NULL THEN 'NO_ANSWER' WHEN l.status IS NULL THEN 'NO_STATUS' ELSE l.status END AS outcome,
+       count(DISTINCT p.process_id) AS processes
+FROM poll_list p LEFT JOIN latest_status l
+  ON l.shop_key = p.shop_key AND l.process_status_id = TRY_CAST(p.process_id AS BIGINT)
+GROUP BY 1, 2"""
+
+DUPLICATE_SUBMISSIONS_SQL = """
+SELECT shop_key, item_id, count(DISTINCT sent_at) AS sends,
+       list_sort(list_distinct(list(parcel_number) FILTER (WHERE parcel_number IS NOT NULL))) AS parcel_numbers,
+       count(DISTINCT sent_at) FILTER (WHERE http_status BETWEEN 200 AND 299) AS accepted
+FROM submission_acks WHERE item_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT sent_at) >= 2"""
+
+_STATUS_MAP = """map_from_entries(list_transform(json_keys(body), lambda k: struct_pack(key := k, value :=
+    CASE json_type(body, '$."' || k || '"') WHEN 'VARCHAR' THEN json_extract_string(body, '$."' || k || '"')
+         WHEN 'NULL' THEN NULL ELSE CAST(json_extract(body, '$."' || k || '"') AS VARCHAR) END)))"""
+
+STATUS_FIELDS_SQL = """
+SELECT shop_key, process_status_id, polled_at, field,
+       CASE json_type(body, '$."' || field || '"') WHEN 'VARCHAR' THEN json_extract_string(body, '$."' || field || '"')
+            WHEN 'NULL' THEN NULL ELSE CAST(json_extract(body, '$."' || field || '"') AS VARCHAR) END AS value
+FROM (SELECT *, unnest(json_keys(body)) AS field FROM status_responses
+      WHERE """ + _SUCCESS + " AND " + _IS_OBJECT + ")"
+
+STATUS_KEY_CATALOG_SQL = """
+SELECT field, count(*) AS row_count,
+       count(*) FILTER (WHERE json_type(body, '$."' || field || '"') = 'NULL') AS null_values,
+       bool_or(json_type(body, '$."' || field || '"') IN ('OBJECT', 'ARRAY')) AS nested
+FROM (SELECT *, unnest(json_keys(body)) AS field FROM status_responses
+      WHERE """ + _SUCCESS + " AND " + _IS_OBJECT + """)
+GROUP BY field"""
+
+_REPORT = _ASSIGNMENTS + """,
+answers AS (
+  SELECT shop_key, process_status_id, polled_at,
+         CASE WHEN """ + _IS_OBJECT + " THEN " + _STATUS_MAP + """ ELSE MAP() END AS fields
+  FROM status_responses WHERE """ + _SUCCESS + """
+),
+report AS (
+  SELECT a.shop_key, a.process_status_id, a.polled_at, a.fields['entityId'] AS entity_id,
+         a.fields['status'] AS status, a.fields, r.order_id, r.item_id, r.parcel_number
+  FROM answers a LEFT JOIN requests r ON r.shop_key = a.shop_key AND r.item_id = a.fields['entityId']
+)"""
+
+SHIPMENT_REPORT_SQL = "WITH " + _REPORT + "\nSELECT * FROM report"
+
+UNKNOWN_ENTITY_STATUSES_SQL = "WITH " + _REPORT + """
+SELECT shop_key, process_status_id, polled_at, entity_id FROM report WHERE item_id IS NULL"""
+
+_LEDGER = _ASSIGNMENTS + "," + _LATEST + """,
+last_acks AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shop_key, item_id ORDER BY sent_at DESC, body DESC NULLS LAST) AS rn
+    FROM (SELECT * FROM submission_acks)) WHERE rn = 1
+),
+last_ack_ids AS (
+  SELECT shop_key, item_id, http_status,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+      CASE WHEN json_type(body, '$.processStatusId') = 'VARCHAR'
+                AND json_extract_string(body, '$.processStatusId') <> ''
+             THEN json_extract_string(body, '$.processStatusId')
+           WHEN json_type(body, '$.processStatusId') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+             THEN json_extract(body, '$.processStatusId')::VARCHAR
+      END
+    END AS process_id
+  FROM last_acks
+),
+ledger AS (
+  SELECT r.shop_key, r.item_id, r.parcel_number, r.request_seq, a.http_status AS ack_status, a.process_id,
+         l.status AS final_status,
+         CASE WHEN a.shop_key IS NULL THEN 'not_sent'
+              WHEN NOT coalesce(a.http_status BETWEEN 200 AND 299, false) OR a.process_id IS NULL THEN 'rejected'
+              WHEN l.status = 'SUCCESS' THEN 'confirmed'
+              WHEN l.status IN ('FAILURE', 'TIMEOUT') THEN 'failed'
+              ELSE 'pending' END AS state
+  FROM requests r
+  LEFT JOIN last_ack_ids a ON a.shop_key = r.shop_key AND a.item_id = r.item_id
+  LEFT JOIN latest_status l ON l.shop_key = r.shop_key AND l.process_status_id = TRY_CAST(a.process_id AS BIGINT)
+)"""
+
+ITEM_LEDGER_SQL = "WITH " + _LEDGER + "\nSELECT * FROM ledger"
+
+RESEND_CANDIDATES_SQL = "WITH " + _LEDGER + """
+SELECT shop_key, item_id, parcel_number, state FROM ledger
+WHERE state IN ('not_sent', 'rejected', 'failed') AND parcel_number IS NOT NULL"""
+
+SHIPMENT_LEDGER_MERGE_SQL = """
+SELECT shop_key, item_id, count(DISTINCT sent_at) AS sends, min(sent_at) AS first_sent_at,
+       max(sent_at) AS last_sent_at,
+       arg_max(parcel_number, (sent_at, parcel_number, http_status)) AS last_parcel,
+       arg_max(http_status, (sent_at, parcel_number, http_status)) AS last_status
+FROM submission_acks WHERE item_id IS NOT NULL GROUP BY 1, 2"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "enabled_shops": ENABLED_SHOPS_SQL,
     "open_items": OPEN_ITEMS_SQL,
@@ -207,4 +363,20 @@ ORACLE_SQL: dict[str, str] = {
     "shop_match_rates": SHOP_MATCH_RATES_SQL,
     "batch_summary": BATCH_SUMMARY_SQL,
     "unparsed_references": UNPARSED_REFERENCES_SQL,
+    "latest_process_status": LATEST_PROCESS_STATUS_SQL,
+    "latest_status_stream": LATEST_PROCESS_STATUS_SQL,
+    "rejected_submissions": REJECTED_SUBMISSIONS_SQL,
+    "failed_polls": FAILED_POLLS_SQL,
+    "pending_processes": PENDING_PROCESSES_SQL,
+    "status_outcome_summary": STATUS_OUTCOME_SUMMARY_SQL,
+    "duplicate_submissions": DUPLICATE_SUBMISSIONS_SQL,
+    "status_fields": STATUS_FIELDS_SQL,
+    "status_key_catalog": STATUS_KEY_CATALOG_SQL,
+    "shipment_report": SHIPMENT_REPORT_SQL,
+    "daily_shipping_run": SHIPMENT_REPORT_SQL,
+    "status_report_stream": SHIPMENT_REPORT_SQL,
+    "unknown_entity_statuses": UNKNOWN_ENTITY_STATUSES_SQL,
+    "item_ledger": ITEM_LEDGER_SQL,
+    "resend_candidates": RESEND_CANDIDATES_SQL,
+    "shipment_ledger_merge": SHIPMENT_LEDGER_MERGE_SQL,
 }
