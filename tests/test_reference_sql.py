@@ -5,7 +5,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tracklink.plans import checks, core
+from tracklink.plans import checks, core, ledgers
 from tracklink.plans import reference_sql as R
 
 TABLES = (
@@ -13,20 +13,17 @@ TABLES = (
     "submission_acks", "status_responses",
 )
 
-CASES = [
-    (core.enabled_shops, R.ENABLED_SHOPS_SQL),
-    (core.open_items, R.OPEN_ITEMS_SQL),
-    (core.match_candidates, R.MATCH_CANDIDATES_SQL),
-    (core.tracking_assignments, R.TRACKING_ASSIGNMENTS_SQL),
-    (core.shipment_requests, R.SHIPMENT_REQUESTS_SQL),
-    (core.poll_status_list, R.POLL_STATUS_LIST_SQL),
-    (core.unmatched_open_items, R.UNMATCHED_OPEN_ITEMS_SQL),
-    (core.orders_without_items, R.ORDERS_WITHOUT_ITEMS_SQL),
-    (checks.top_open_eans, R.TOP_OPEN_EANS_SQL),
-    (checks.shop_match_rates, R.SHOP_MATCH_RATES_SQL),
-    (checks.batch_summary, R.BATCH_SUMMARY_SQL),
-    (checks.unparsed_references, R.UNPARSED_REFERENCES_SQL),
-]
+JOB_MODULES = (core, checks, ledgers)
+
+
+def _job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+CASES = sorted(R.ORACLE_SQL.items())
 
 
 def _norm(v):
@@ -52,9 +49,9 @@ def duck(tables_dir):
     return con
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, duck, tables_dir, job, sql):
-    df = job(spark, tables_dir)
+@pytest.mark.parametrize("name,sql", CASES, ids=[name for name, _ in CASES])
+def test_job_matches_reference_sql(spark, duck, tables_dir, name, sql):
+    df = _job(name)(spark, tables_dir)
     cols = df.columns
     got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
     want = Counter(tuple(_norm(v) for v in r) for r in duck.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall())

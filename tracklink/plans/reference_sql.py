@@ -24,7 +24,7 @@ shops AS (
 )"""
 
 _OPEN_ITEMS = _SHOPS + """,
-open_items AS (
+open_items AS MATERIALIZED (
   SELECT s.shop_key, h.order_ref, CAST(split_part(h.order_ref, '_', 1) AS BIGINT) AS order_id,
          h.placed_at, i.item_id, i.salutation, i.first_name, i.surname, i.zip, i.offer_ref, i.ean
   FROM order_headers h
@@ -348,11 +348,209 @@ SELECT shop_key, item_id, count(DISTINCT sent_at) AS sends, min(sent_at) AS firs
 FROM submission_acks WHERE item_id IS NOT NULL GROUP BY 1, 2"""
 
 
+# Manifest checks --------------------------------------------------------------------
+
+_ARRIVALS = """
+arrivals AS (SELECT file_name, min(arrived_at) AS arrived_at FROM manifest_lines GROUP BY 1)"""
+
+DUPLICATE_PARCELS_SQL = "WITH " + _ROWS + "," + _ARRIVALS + """
+SELECT parcel_number, count(*) AS lines, count(DISTINCT r.file_name) AS files,
+       list_sort(list_distinct(list(parcel_ref) FILTER (WHERE parcel_ref IS NOT NULL))) AS refs,
+       min(a.arrived_at) AS first_arrival, max(a.arrived_at) AS last_arrival
+FROM manifest_rows r LEFT JOIN arrivals a USING (file_name)
+WHERE parcel_number IS NOT NULL
+GROUP BY parcel_number HAVING count(*) >= 2"""
+
+_FILE_HEADERS = """
+file_headers AS (
+  SELECT file_name, max(line) FILTER (WHERE line_no = 1) AS header,
+         count(*) FILTER (WHERE line_no > 1) AS data_lines
+  FROM manifest_lines GROUP BY 1
+)"""
+
+MANIFEST_HEADER_VARIANTS_SQL = "WITH " + _FILE_HEADERS + """
+SELECT header, count(*) AS files, sum(data_lines) AS data_lines,
+       CAST(len(string_split(header, ';')) AS INTEGER) AS column_count
+FROM file_headers GROUP BY header"""
+
+MANIFEST_FILE_INVENTORY_SQL = "WITH " + _FILE_HEADERS + "," + _ARRIVALS + "," + _PARCELS + """
+SELECT f.file_name, a.arrived_at, f.header, f.data_lines,
+       list_contains(string_split(f.header, ';'), 'parcel_number')
+         AND list_contains(string_split(f.header, ';'), 'parcel_reference1')
+         AND list_contains(string_split(f.header, ';'), 'recipient_zip') AS complete,
+       coalesce(p.n, 0) AS parsed, f.data_lines - coalesce(p.n, 0) AS dropped
+FROM file_headers f LEFT JOIN arrivals a USING (file_name)
+LEFT JOIN (SELECT file_name, count(*) AS n FROM parcels GROUP BY 1) p USING (file_name)"""
+
+NULL_TOKEN_COUNTS_SQL = "WITH " + _ROWS + """
+SELECT column_name, token, count(*) AS lines FROM (
+  SELECT 'parcel_number' AS column_name, parcel_number AS token FROM raw_rows
+  UNION ALL SELECT 'parcel_reference1', parcel_ref FROM raw_rows
+  UNION ALL SELECT 'recipient_zip', recipient_zip FROM raw_rows)
+WHERE token IN (""" + _NULL_TOKENS_SQL + """)
+GROUP BY 1, 2"""
+
+PARCEL_NUMBER_FORMAT_ISSUES_SQL = "WITH " + _ROWS + """
+SELECT file_name, line_no, parcel_number, parcel_ref FROM manifest_rows
+WHERE parcel_number IS NULL OR NOT regexp_full_match(parcel_number, '[0-9]{14}')"""
+
+FILE_ARRIVAL_DELAY_SQL = "WITH " + _ROWS + "," + _ARRIVALS + """,
+ship_dates AS (
+  SELECT d.file_name,
+         TRY_STRPTIME(d.fields[list_position(h.names, 'shipping_date')], '%d-%m-%Y')::DATE AS ship_date,
+         d.fields[list_position(h.names, 'shipping_date')] AS raw
+  FROM split_lines d JOIN heads h USING (file_name)
+  WHERE d.line_no > 1 AND d.line <> '' AND list_position(h.names, 'shipping_date') IS NOT NULL
+)
+SELECT s.file_name, max(ship_date) AS last_ship_date, CAST(a.arrived_at AS DATE) AS arrival_date,
+       CAST(CAST(a.arrived_at AS DATE) - max(ship_date) AS INTEGER) AS delay_days
+FROM ship_dates s JOIN arrivals a USING (file_name)
+WHERE ship_date IS NOT NULL AND regexp_full_match(raw, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+GROUP BY s.file_name, a.arrived_at"""
+
+MULTI_PARCEL_ORDERS_SQL = "WITH " + _PARCELS + """
+SELECT order_id, count(DISTINCT parcel_number) AS parcels,
+       list_sort(list_distinct(list(parcel_number) FILTER (WHERE parcel_number IS NOT NULL))) AS parcel_numbers,
+       count(DISTINCT file_name) AS files
+FROM parcels GROUP BY order_id HAVING count(DISTINCT parcel_number) >= 2"""
+
+PARCEL_MASTER_UPSERT_SQL = "WITH " + _ROWS + "," + _ARRIVALS + """
+SELECT parcel_number, last.parcel_ref, last.recipient_zip, last.file_name,
+       first_arrival, last_arrival, sightings
+FROM (
+  SELECT parcel_number,
+         arg_max({'parcel_ref': parcel_ref, 'recipient_zip': recipient_zip, 'file_name': r.file_name},
+                 (a.arrived_at, r.file_name, line_no)) AS last,
+         min(a.arrived_at) AS first_arrival, max(a.arrived_at) AS last_arrival,
+         count(*) AS sightings
+  FROM manifest_rows r JOIN arrivals a USING (file_name)
+  WHERE parcel_number IS NOT NULL GROUP BY parcel_number)"""
+
+# Orders against parcels ----------------------------------------------------------------
+
+ORPHAN_PARCELS_SQL = "WITH " + _OPEN_ITEMS + "," + _PARCELS + """
+SELECT file_name, line_no, parcel_number, parcel_ref, order_id, recipient_zip FROM parcels p
+WHERE NOT EXISTS (SELECT 1 FROM open_items o WHERE o.order_id = p.order_id)"""
+
+ZIP_MISMATCH_PARCELS_SQL = "WITH " + _OPEN_ITEMS + "," + _PARCELS + """,
+order_zips AS (
+  SELECT order_id, list_sort(list_distinct(list(zip) FILTER (WHERE zip IS NOT NULL))) AS open_zips,
+         bool_or(zip IS NULL) AS null_zip
+  FROM open_items GROUP BY order_id
+)
+SELECT p.file_name, p.line_no, p.parcel_number, p.order_id, p.recipient_zip, z.open_zips,
+       CASE WHEN p.recipient_zip IS NULL THEN false
+            ELSE len(list_filter(z.open_zips, lambda x: upper(regexp_replace(x, '\\s', '', 'g'))
+                 = upper(regexp_replace(p.recipient_zip, '\\s', '', 'g')))) > 0 END AS near_match
+FROM parcels p JOIN order_zips z USING (order_id)
+WHERE CASE WHEN p.recipient_zip IS NULL THEN NOT z.null_zip ELSE NOT list_contains(z.open_zips, p.recipient_zip) END"""
+
+OVERLAPPING_SHOP_ITEMS_SQL = "WITH " + _OPEN_ITEMS + """
+SELECT item_id, list_sort(list_distinct(list(shop_key))) AS shop_keys,
+       list_sort(list_distinct(list(order_ref))) AS order_refs
+FROM open_items GROUP BY item_id HAVING count(DISTINCT shop_key) >= 2"""
+
+REPEATED_ITEM_IDS_SQL = """
+SELECT item_id, count(*) AS row_count, count(DISTINCT order_ref) AS orders,
+       list_sort(list_distinct(list(order_ref))) AS order_refs,
+       count(*) - count(DISTINCT (order_ref, item_id, salutation, first_name, surname, zip, offer_ref, ean)) AS exact_repeats
+FROM order_items GROUP BY item_id HAVING count(*) >= 2"""
+
+INACTIVE_ORDERS_WITH_PARCELS_SQL = "WITH " + _PARCELS + """
+SELECT h.order_ref, h.active, h.shop, count(*) AS parcels
+FROM order_headers h JOIN parcels p
+  ON p.order_id = CASE WHEN regexp_full_match(split_part(h.order_ref, '_', 1), '[+-]?[0-9]+')
+                       THEN TRY_CAST(split_part(h.order_ref, '_', 1) AS BIGINT) END
+WHERE (h.active IS NULL OR h.active <> 1)
+  AND EXISTS (SELECT 1 FROM order_items i WHERE i.order_ref = h.order_ref)
+GROUP BY h.order_ref, h.active, h.shop"""
+
+SHOP_PATTERN_COVERAGE_SQL = """
+SELECT s.shop_key, h.shop AS raw_shop, count(*) AS orders
+FROM order_headers h JOIN shop_settings s ON ilike_escape(h.shop, s.shop_pattern, '\\')
+WHERE h.shop IS NOT NULL GROUP BY 1, 2"""
+
+UNASSIGNED_ACTIVE_ORDERS_SQL = "WITH " + _SHOPS + """,
+active_items AS (
+  SELECT h.order_ref, h.shop, count(*) AS item_rows
+  FROM order_headers h JOIN order_items i USING (order_ref) WHERE h.active = 1 GROUP BY 1, 2
+)
+SELECT shop, count(*) AS orders, sum(item_rows) AS item_rows FROM active_items a
+WHERE NOT EXISTS (SELECT 1 FROM shops s WHERE ilike_escape(a.shop, s.shop_pattern, '\\'))
+GROUP BY shop"""
+
+FOREIGN_ITEM_REFS_SQL = "WITH " + _PARCELS + """,
+order_item_ids AS (
+  SELECT TRY_CAST(split_part(order_ref, '_', 1) AS BIGINT) AS order_id, list(item_id) AS ids
+  FROM order_items WHERE regexp_full_match(split_part(order_ref, '_', 1), '[+-]?[0-9]+')
+  GROUP BY 1
+)
+SELECT file_name, line_no, order_id, unknown_refs FROM (
+  SELECT p.file_name, p.line_no, p.order_id,
+         list_filter(p.item_refs, lambda t: t <> '' AND NOT list_contains(coalesce(o.ids, []), t)) AS unknown_refs
+  FROM parcels p LEFT JOIN order_item_ids o USING (order_id))
+WHERE len(unknown_refs) > 0"""
+
+ITEM_SUFFIX_DISAGREEMENTS_SQL = "WITH " + _ASSIGNMENTS + """,
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY shop_key, item_id
+      ORDER BY placed_at DESC NULLS LAST, order_ref ASC NULLS FIRST, file_name ASC NULLS FIRST,
+               line_no ASC NULLS FIRST, offer_ref ASC NULLS FIRST, ean ASC NULLS FIRST) AS rn,
+    row_number() OVER (
+      PARTITION BY shop_key, item_id, list_contains(item_refs, item_id)
+      ORDER BY placed_at DESC NULLS LAST, order_ref ASC NULLS FIRST, file_name ASC NULLS FIRST,
+               line_no ASC NULLS FIRST, offer_ref ASC NULLS FIRST, ean ASC NULLS FIRST) AS rn_named
+  FROM candidates
+)
+SELECT w.shop_key, w.item_id, w.parcel_number AS assigned_parcel, s.parcel_number AS suffix_parcel,
+       s.file_name AS suffix_file, s.line_no AS suffix_line
+FROM ranked w JOIN ranked s ON s.shop_key = w.shop_key AND s.item_id = w.item_id
+ AND list_contains(s.item_refs, s.item_id) AND s.rn_named = 1
+WHERE w.rn = 1 AND NOT list_contains(w.item_refs, w.item_id)"""
+
+ZIP_NORMALIZED_REMATCH_SQL = "WITH " + _ASSIGNMENTS + """,
+norm AS (
+  SELECT DISTINCT o.shop_key, o.item_id FROM open_items o JOIN parcels p
+    ON p.order_id = o.order_id
+   AND upper(regexp_replace(o.zip, '\\s', '', 'g')) IS NOT DISTINCT FROM upper(regexp_replace(p.recipient_zip, '\\s', '', 'g'))
+)
+SELECT s.shop_key, coalesce(a.n, 0) AS matched_exact, coalesce(m.n, 0) AS matched_normalized,
+       coalesce(m.n, 0) - coalesce(a.n, 0) AS gained
+FROM shops s
+LEFT JOIN (SELECT shop_key, count(*) AS n FROM assignments GROUP BY 1) a USING (shop_key)
+LEFT JOIN (SELECT shop_key, count(*) AS n FROM norm GROUP BY 1) m USING (shop_key)"""
+
+DAILY_SHIPMENT_COUNTS_SQL = "WITH " + _ASSIGNMENTS + """
+SELECT shop_key, CAST(placed_at AS DATE) AS placed_date, count(*) AS requests,
+       count(DISTINCT order_id) AS orders, count(DISTINCT (request_seq - 1) // 100) AS batches
+FROM requests GROUP BY 1, 2"""
+
+SHIP_LAG_BY_SHOP_SQL = "WITH " + _ASSIGNMENTS + "," + _ARRIVALS + """,
+lags AS (
+  SELECT a.shop_key,
+         CASE WHEN a.placed_at IS NOT NULL THEN
+           (epoch_us(r.arrived_at) - epoch_us(a.placed_at)) / 3600000000.0 END AS lag
+  FROM assignments a JOIN arrivals r USING (file_name)
+)
+SELECT shop_key, count(lag) AS shipments, avg(lag) AS avg_hours, max(lag) AS max_hours
+FROM lags GROUP BY shop_key"""
+
+REPORT_SHOPS_SQL = "WITH " + _REPORT + "," + _PROCESS_IDS + """
+SELECT s.shop_key, coalesce(r.n, 0) AS requests, coalesce(p.n, 0) AS polled, coalesce(t.n, 0) AS report_rows
+FROM shops s
+LEFT JOIN (SELECT shop_key, count(*) AS n FROM requests GROUP BY 1) r USING (shop_key)
+LEFT JOIN (SELECT shop_key, count(*) AS n FROM poll_list GROUP BY 1) p USING (shop_key)
+LEFT JOIN (SELECT shop_key, count(*) AS n FROM report GROUP BY 1) t USING (shop_key)"""
+
+POLL_BATCHES_SQL = "WITH " + _PROCESS_IDS + """
+SELECT shop_key, CAST((poll_seq - 1) // 100 AS INTEGER) AS batch_no,
+       list(process_id ORDER BY poll_seq) AS process_ids, CAST(count(*) AS INTEGER) AS ids
+FROM poll_list GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
     "enabled_shops": ENABLED_SHOPS_SQL,
     "open_items": OPEN_ITEMS_SQL,
-    "manifest_rows": MANIFEST_ROWS_SQL,
-    "load_parcels": LOAD_PARCELS_SQL,
     "match_candidates": MATCH_CANDIDATES_SQL,
     "tracking_assignments": TRACKING_ASSIGNMENTS_SQL,
     "shipment_requests": SHIPMENT_REQUESTS_SQL,
@@ -364,7 +562,6 @@ ORACLE_SQL: dict[str, str] = {
     "batch_summary": BATCH_SUMMARY_SQL,
     "unparsed_references": UNPARSED_REFERENCES_SQL,
     "latest_process_status": LATEST_PROCESS_STATUS_SQL,
-    "latest_status_stream": LATEST_PROCESS_STATUS_SQL,
     "rejected_submissions": REJECTED_SUBMISSIONS_SQL,
     "failed_polls": FAILED_POLLS_SQL,
     "pending_processes": PENDING_PROCESSES_SQL,
@@ -373,10 +570,30 @@ ORACLE_SQL: dict[str, str] = {
     "status_fields": STATUS_FIELDS_SQL,
     "status_key_catalog": STATUS_KEY_CATALOG_SQL,
     "shipment_report": SHIPMENT_REPORT_SQL,
-    "daily_shipping_run": SHIPMENT_REPORT_SQL,
-    "status_report_stream": SHIPMENT_REPORT_SQL,
     "unknown_entity_statuses": UNKNOWN_ENTITY_STATUSES_SQL,
     "item_ledger": ITEM_LEDGER_SQL,
     "resend_candidates": RESEND_CANDIDATES_SQL,
     "shipment_ledger_merge": SHIPMENT_LEDGER_MERGE_SQL,
+    "duplicate_parcels": DUPLICATE_PARCELS_SQL,
+    "manifest_header_variants": MANIFEST_HEADER_VARIANTS_SQL,
+    "manifest_file_inventory": MANIFEST_FILE_INVENTORY_SQL,
+    "null_token_counts": NULL_TOKEN_COUNTS_SQL,
+    "parcel_number_format_issues": PARCEL_NUMBER_FORMAT_ISSUES_SQL,
+    "file_arrival_delay": FILE_ARRIVAL_DELAY_SQL,
+    "multi_parcel_orders": MULTI_PARCEL_ORDERS_SQL,
+    "parcel_master_upsert": PARCEL_MASTER_UPSERT_SQL,
+    "orphan_parcels": ORPHAN_PARCELS_SQL,
+    "zip_mismatch_parcels": ZIP_MISMATCH_PARCELS_SQL,
+    "overlapping_shop_items": OVERLAPPING_SHOP_ITEMS_SQL,
+    "repeated_item_ids": REPEATED_ITEM_IDS_SQL,
+    "inactive_orders_with_parcels": INACTIVE_ORDERS_WITH_PARCELS_SQL,
+    "shop_pattern_coverage": SHOP_PATTERN_COVERAGE_SQL,
+    "unassigned_active_orders": UNASSIGNED_ACTIVE_ORDERS_SQL,
+    "foreign_item_refs": FOREIGN_ITEM_REFS_SQL,
+    "item_suffix_disagreements": ITEM_SUFFIX_DISAGREEMENTS_SQL,
+    "zip_normalized_rematch": ZIP_NORMALIZED_REMATCH_SQL,
+    "daily_shipment_counts": DAILY_SHIPMENT_COUNTS_SQL,
+    "ship_lag_by_shop": SHIP_LAG_BY_SHOP_SQL,
+    "report_shops": REPORT_SHOPS_SQL,
+    "poll_batches": POLL_BATCHES_SQL,
 }
