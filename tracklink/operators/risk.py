@@ -40,7 +40,8 @@ def rejection_risk_scores(acks: DataFrame, unsent: DataFrame) -> DataFrame:
         F.col("reason").isNotNull().cast("double").alias("rejected"),
     )
     global_rate = labelled.agg(F.coalesce(F.avg("rejected"), F.lit(0.0))).collect()[0][0]
-    # Per-shop and per-(shop, trait) tables have one row per configured shop (and trait): broadcast.
+    # The rate tables have one row per shop key (and trait) seen in the acknowledgements; nothing
+    # bounds those keys, so adaptive execution chooses a broadcast from their measured size.
     by_shop = labelled.groupBy("shop_key").agg(
         F.sum("rejected").alias("s_rej"), F.count(F.lit(1)).alias("s_n")
     )
@@ -49,8 +50,8 @@ def rejection_risk_scores(acks: DataFrame, unsent: DataFrame) -> DataFrame:
     )
     scored = (
         unsent.withColumn("parcel_trait", parcel_trait(F.col("parcel_number")))
-        .join(F.broadcast(by_shop), "shop_key", "left")
-        .join(F.broadcast(by_trait), ["shop_key", "parcel_trait"], "left")
+        .join(by_shop, "shop_key", "left")
+        .join(by_trait, ["shop_key", "parcel_trait"], "left")
     )
     shop_rate = _smoothed(F.coalesce("s_rej", F.lit(0.0)), F.coalesce("s_n", F.lit(0)), F.lit(global_rate))
     trait_rate = _smoothed(F.coalesce("t_rej", F.lit(0.0)), F.coalesce("t_n", F.lit(0)), shop_rate)
