@@ -1,4 +1,5 @@
-"""The jobs against the DuckDB statements of what they return, on the sf0.01 tables."""
+"""The jobs against the DuckDB statements of what they return, on the sf0.01 tables and on the
+small tables with nulls, repeated rows and repeated keys."""
 
 from collections import Counter
 
@@ -36,9 +37,9 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")

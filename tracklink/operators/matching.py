@@ -62,6 +62,37 @@ def tracking_assignments(candidates: DataFrame, per_file: bool = False) -> DataF
     return first.select(*keys, *[c for c in ASSIGNMENT_COLUMNS if c not in keys], "item_refs")
 
 
+def best_parcels(parcels: DataFrame, per_file: bool = False) -> DataFrame:
+    """The first parcel line (file, then line) per order id and exact zip (and file).
+
+    Parcels of one order and zip are interchangeable for every item row that
+    matches them except for their place in the manifests, so only the first
+    one can win.  ``min(struct)`` reduces them partially on each executor: an
+    order listed on very many parcel lines costs one row per task, not a
+    group gathered in one task.
+    """
+    keys = ["order_id", "recipient_zip"] + (["file_name"] if per_file else [])
+    order = [F.col("file_name"), F.col("line_no"), F.col("parcel_number")]
+    payload = [c for c in ("file_name", "line_no", "parcel_number", "item_refs") if c not in keys]
+    return first_per_key(parcels, keys, order, payload)
+
+
+def assign_tracking_numbers(open_items: DataFrame, parcels: DataFrame, per_file: bool = False) -> DataFrame:
+    """The same rows as ``tracking_assignments(match_candidates(...))`` without forming all pairs.
+
+    The first candidate of an item row is always that row with the first
+    parcel of its order and zip, so parcels are reduced to that one before
+    the join: the join yields at most one row per open item row, however
+    many items and parcels an order has, and the first row per (shop, item)
+    is then picked in the full assignment order.
+    """
+    first = best_parcels(parcels, per_file).withColumnRenamed("order_id", "p_order_id")
+    cond = (open_items["order_id"] == first["p_order_id"]) & open_items["zip"].eqNullSafe(
+        first["recipient_zip"]
+    )
+    return tracking_assignments(open_items.join(first, cond).select(*CANDIDATE_COLUMNS), per_file)
+
+
 def unmatched_open_items(open_items: DataFrame, assignments: DataFrame) -> DataFrame:
     """Open (shop, item) pairs without a tracking number, described by their first row."""
     order = [*newest_first(F.col("placed_at")), F.col("order_ref"), F.col("offer_ref"), F.col("ean")]

@@ -50,10 +50,14 @@ def open_items(
 def fail_on_missing_order_id(headers: DataFrame, items: DataFrame) -> None:
     """Fail naming an open ``order_ref`` with items whose order number is not a 64-bit integer.
 
-    Only the few headers without a number meet the items, so adaptive
-    execution broadcasts them and the item table is scanned, not shuffled.
+    The open headers are checked first; the item table is only read when
+    some open header lacks a number, and then only those few headers meet
+    the items, so adaptive execution broadcasts them and the items are
+    scanned, not shuffled.
     """
     bad = headers.where(strict_order_id(F.col("order_ref")).isNull()).select("order_ref")
+    if not bad.limit(1).collect():
+        return
     found = items.select("order_ref").join(bad, "order_ref").limit(1).collect()
     if found:
         raise ValueError(f"order_ref has no integer order number: {found[0]['order_ref']}")

@@ -71,7 +71,7 @@ class RunContext:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return matching.tracking_assignments(self.candidates)
+        return matching.assign_tracking_numbers(self.open_items, self.parcels)
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -434,7 +434,7 @@ WHERE NOT EXISTS (SELECT 1 FROM open_items o WHERE o.order_id = p.order_id)"""
 
 ZIP_MISMATCH_PARCELS_SQL = "WITH " + _OPEN_ITEMS + "," + _PARCELS + """,
 order_zips AS (
-  SELECT order_id, list_sort(list_distinct(list(zip) FILTER (WHERE zip IS NOT NULL))) AS open_zips,
+  SELECT order_id, list_sort(list_distinct(coalesce(list(zip) FILTER (WHERE zip IS NOT NULL), []))) AS open_zips,
          bool_or(zip IS NULL) AS null_zip
   FROM open_items GROUP BY order_id
 )

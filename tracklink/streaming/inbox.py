@@ -89,8 +89,9 @@ def consume_manifests(
     grouped into batches or runs.
     """
     def handle(files: DataFrame, batch_id: int) -> None:
-        cands = matching.match_candidates(open_items, batch_parcels(spark, files))
-        assigned = matching.tracking_assignments(cands, per_file=True).select(*CONSUME_COLUMNS)
+        assigned = matching.assign_tracking_numbers(
+            open_items, batch_parcels(spark, files), per_file=True
+        ).select(*CONSUME_COLUMNS)
         assigned.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     run_inbox_stream(spark, inbox, checkpoint, handle, max_files_per_trigger)
