@@ -62,19 +62,37 @@ def tracking_assignments(candidates: DataFrame, per_file: bool = False) -> DataF
     return first.select(*keys, *[c for c in ASSIGNMENT_COLUMNS if c not in keys], "item_refs")
 
 
-def best_parcels(parcels: DataFrame, per_file: bool = False) -> DataFrame:
-    """The first parcel line (file, then line) per order id and exact zip (and file).
+PARCEL_PAYLOAD = ("file_name", "line_no", "parcel_number", "item_refs")
+
+
+def best_parcels(
+    parcels: DataFrame,
+    per_file: bool = False,
+    extra_keys: tuple[str, ...] = (),
+    lead: tuple[str, ...] = (),
+    payload: tuple[str, ...] = PARCEL_PAYLOAD,
+) -> DataFrame:
+    """The first parcel line (``lead`` columns, then file, then line) per order id and exact zip.
 
     Parcels of one order and zip are interchangeable for every item row that
     matches them except for their place in the manifests, so only the first
     one can win.  ``min(struct)`` reduces them partially on each executor: an
     order listed on very many parcel lines costs one row per task, not a
-    group gathered in one task.
+    group gathered in one task.  ``per_file`` and ``extra_keys`` narrow the
+    groups further (per file, per named item).
     """
-    keys = ["order_id", "recipient_zip"] + (["file_name"] if per_file else [])
-    order = [F.col("file_name"), F.col("line_no"), F.col("parcel_number")]
-    payload = [c for c in ("file_name", "line_no", "parcel_number", "item_refs") if c not in keys]
-    return first_per_key(parcels, keys, order, payload)
+    keys = ["order_id", "recipient_zip", *extra_keys] + (["file_name"] if per_file else [])
+    order = [F.col(c) for c in lead] + [F.col("file_name"), F.col("line_no"), F.col("parcel_number")]
+    return first_per_key(parcels, keys, order, [c for c in (*lead, *payload) if c not in keys])
+
+
+def join_first_parcels(open_items: DataFrame, first: DataFrame, extra_keys: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Open item rows with the reduced parcel of their order id and exact (null-safe) zip."""
+    first = first.withColumnRenamed("order_id", "p_order_id")
+    cond = (open_items["order_id"] == first["p_order_id"]) & open_items["zip"].eqNullSafe(first["recipient_zip"])
+    for item_col, parcel_col in extra_keys:
+        cond = cond & (open_items[item_col] == first[parcel_col])
+    return open_items.join(first, cond)
 
 
 def assign_tracking_numbers(open_items: DataFrame, parcels: DataFrame, per_file: bool = False) -> DataFrame:
@@ -86,11 +104,8 @@ def assign_tracking_numbers(open_items: DataFrame, parcels: DataFrame, per_file:
     many items and parcels an order has, and the first row per (shop, item)
     is then picked in the full assignment order.
     """
-    first = best_parcels(parcels, per_file).withColumnRenamed("order_id", "p_order_id")
-    cond = (open_items["order_id"] == first["p_order_id"]) & open_items["zip"].eqNullSafe(
-        first["recipient_zip"]
-    )
-    return tracking_assignments(open_items.join(first, cond).select(*CANDIDATE_COLUMNS), per_file)
+    joined = join_first_parcels(open_items, best_parcels(parcels, per_file))
+    return tracking_assignments(joined.select(*CANDIDATE_COLUMNS), per_file)
 
 
 def unmatched_open_items(open_items: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklink.functions.references import strict_order_id
-from tracklink.operators.matching import assignment_order, first_per_key
+from tracklink.operators.matching import assignment_order, best_parcels, first_per_key, join_first_parcels
 from tracklink.operators.orders import active_headers, item_order_numbers
 
 
@@ -93,9 +93,22 @@ def repeated_item_ids(order_items: DataFrame) -> DataFrame:
     )
 
 
-def item_suffix_disagreements(candidates: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Assignments whose parcel does not name the item while another candidate's suffix does."""
-    named = candidates.where(F.array_contains("item_refs", F.col("item_id")))
+def item_suffix_disagreements(open_items: DataFrame, parcels: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Assignments whose parcel does not name the item while another candidate's suffix does.
+
+    The candidates that name their item are found without forming all pairs:
+    each parcel line is split into the item ids its reference names, reduced
+    to the first line per (order, zip, named item), and joined to the open
+    item rows on order, zip and item id.
+    """
+    named_parcels = parcels.select(
+        "order_id", "recipient_zip", "file_name", "line_no", "parcel_number",
+        F.explode(F.array_distinct("item_refs")).alias("named_item"),
+    ).where(F.col("named_item").isNotNull())
+    first = best_parcels(
+        named_parcels, extra_keys=("named_item",), payload=("file_name", "line_no", "parcel_number")
+    )
+    named = join_first_parcels(open_items, first, (("item_id", "named_item"),))
     first_named = first_per_key(
         named, ["shop_key", "item_id"], assignment_order(), ["parcel_number", "file_name", "line_no"]
     ).select(

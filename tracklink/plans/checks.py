@@ -125,7 +125,7 @@ def repeated_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_suffix_disagreements(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
     """Items whose assigned parcel does not name them while another candidate does."""
     ctx = _ctx(spark, tables_dir, profile)
-    return oc.item_suffix_disagreements(ctx.candidates, ctx.assignments)
+    return oc.item_suffix_disagreements(ctx.open_items, ctx.parcels, ctx.assignments)
 
 
 def zip_normalized_rematch(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:

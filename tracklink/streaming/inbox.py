@@ -114,15 +114,19 @@ def ship_once(
     the arrival order; without it the file modification time is used.
     """
     def handle(files: DataFrame, batch_id: int) -> None:
-        cands = matching.match_candidates(open_items, batch_parcels(spark, files))
+        parcels = batch_parcels(spark, files)
         if arrivals is not None:
-            cands = cands.join(arrivals, "file_name")
+            parcels = parcels.join(arrivals, "file_name")
         else:
             times = files.select(
                 F.element_at(F.split("path", "/"), -1).alias("file_name"),
                 F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
             )
-            cands = cands.join(F.broadcast(times), "file_name")
+            # One row per file of this micro-batch, whose listing Spark already holds.
+            parcels = parcels.join(F.broadcast(times), "file_name")
+        # An item row's first pair is its first parcel by arrival, file and line.
+        first_parcels = matching.best_parcels(parcels, lead=("arrived_at",))
+        cands = matching.join_first_parcels(open_items, first_parcels)
         order = [F.col("arrived_at"), F.col("file_name"), *matching.assignment_order()]
         first = matching.first_per_key(
             cands, ["shop_key", "item_id"], order, ["order_id", "parcel_number", "file_name", "line_no"]
