@@ -48,7 +48,8 @@ def number_within(
     )
     earlier = Window.partitionBy(*group_cols).orderBy("_part")
     runs = runs.withColumn("_offset", F.sum("_rows").over(earlier) - F.col("_rows"))
-    # At most (partitions x groups) rows, so it is broadcast to the numbered rows.
+    # Rows are range-partitioned by group first, so each group covers a contiguous run of
+    # partitions: at most partitions + groups - 1 rows, broadcast to the numbered rows.
     joined = tagged.join(F.broadcast(runs.drop("_rows")), ["_part", *group_cols])
     return joined.withColumn(
         seq_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
