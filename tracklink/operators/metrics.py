@@ -142,3 +142,32 @@ def top_unmatched_zips(unmatched: DataFrame, k: int = 20) -> DataFrame:
     is within any error bound an approximate answer must meet.
     """
     return top_counts(unmatched, "zip", "approx_count", k)
+
+
+def ack_latency_by_shop(assignments: DataFrame, arrivals: DataFrame, acks: DataFrame) -> DataFrame:
+    """Per shop: hours from the winning manifest's arrival to the first confirmation sent.
+
+    Every assigned (shop, item) counts as a shipment; its first
+    acknowledgement is the earliest ``sent_at`` of that shop and item,
+    whatever the answer.  ``early_acks`` counts confirmations sent before the
+    manifest that carries their parcel arrived, which points at a tracking
+    number taken from elsewhere.  The first send per (shop, item) is a
+    partial ``min`` aggregation, so an item confirmed very often stays cheap.
+    """
+    first_ack = acks.where(F.col("item_id").isNotNull()).groupBy("shop_key", "item_id").agg(
+        F.min("sent_at").alias("first_sent_at")
+    )
+    rows = (
+        assignments.select("shop_key", "item_id", "file_name")
+        .join(arrivals, "file_name")
+        .join(first_ack, ["shop_key", "item_id"], "left")
+        .withColumn("hours", lag_hours(F.col("arrived_at"), F.col("first_sent_at")))
+    )
+    return rows.groupBy("shop_key").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count("first_sent_at").alias("acked"),
+        F.count(F.when(F.col("hours") < 0, F.lit(1))).alias("early_acks"),
+        F.avg("hours").alias("avg_hours"),
+        F.min("hours").alias("min_hours"),
+        F.max("hours").alias("max_hours"),
+    )

@@ -144,3 +144,21 @@ def unknown_entity_statuses(report: DataFrame) -> DataFrame:
     return report.where(F.col("item_id").isNull()).select(
         "shop_key", "process_status_id", "polled_at", "entity_id"
     )
+
+
+def unknown_shop_statuses(status_responses: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per shop key outside the run's enabled shops: its status answers and process ids.
+
+    Such answers reach the report with no shipment to join, because the
+    run never sent anything for that shop; they point at acknowledgements
+    or polls taken from another profile.  The anti join is against the
+    bounded shop configuration; the counts aggregate partially.
+    """
+    outside = status_responses.join(shops.select("shop_key"), "shop_key", "left_anti")
+    return outside.groupBy("shop_key").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.count(F.when(is_success(F.col("http_status")), F.lit(1))).alias("successful"),
+        F.count_distinct("process_status_id").alias("processes"),
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("last_polled_at"),
+    )

@@ -175,6 +175,12 @@ def approx_ship_lag_quantiles(spark: SparkSession, tables_dir: str, profile: str
     return metrics.approx_ship_lag_quantiles(ctx.assignments, ctx.arrivals)
 
 
+def ack_latency_by_shop(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
+    """Per shop: hours from the winning manifest's arrival to the first confirmation sent."""
+    ctx = _ctx(spark, tables_dir, profile)
+    return metrics.ack_latency_by_shop(ctx.assignments, ctx.arrivals, ctx.tables.submission_acks)
+
+
 # Acknowledgements and statuses --------------------------------------------------
 
 def rejected_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +240,12 @@ def unknown_entity_statuses(spark: SparkSession, tables_dir: str, profile: str =
     return statuses.unknown_entity_statuses(_report(_ctx(spark, tables_dir, profile)))
 
 
+def unknown_shop_statuses(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
+    """Status answers of shops the profile does not enable, per shop key."""
+    ctx = _ctx(spark, tables_dir, profile)
+    return statuses.unknown_shop_statuses(ctx.tables.status_responses, ctx.shops)
+
+
 def _ledger(ctx: RunContext) -> DataFrame:
     return ack_ops.item_ledger(
         ctx.requests, ctx.tables.submission_acks, statuses.latest_process_status(ctx.tables.status_responses)

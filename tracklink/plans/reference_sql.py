@@ -548,6 +548,33 @@ SELECT shop_key, CAST((poll_seq - 1) // 100 AS INTEGER) AS batch_no,
        list(process_id ORDER BY poll_seq) AS process_ids, CAST(count(*) AS INTEGER) AS ids
 FROM poll_list GROUP BY 1, 2"""
 
+ACK_LATENCY_BY_SHOP_SQL = "WITH " + _ASSIGNMENTS + "," + _ARRIVALS + """,
+first_acks AS (
+  SELECT shop_key, item_id, min(sent_at) AS first_sent_at FROM submission_acks
+  WHERE item_id IS NOT NULL GROUP BY 1, 2
+),
+latencies AS (
+  SELECT a.shop_key, k.first_sent_at,
+         (epoch_us(k.first_sent_at) - epoch_us(r.arrived_at)) / 3600000000.0 AS hours
+  FROM assignments a JOIN arrivals r USING (file_name)
+  LEFT JOIN first_acks k ON k.shop_key = a.shop_key AND k.item_id = a.item_id
+)
+SELECT shop_key, count(*) AS shipments, count(first_sent_at) AS acked,
+       count(*) FILTER (WHERE hours < 0) AS early_acks,
+       avg(hours) AS avg_hours, min(hours) AS min_hours, max(hours) AS max_hours
+FROM latencies GROUP BY shop_key"""
+
+
+UNKNOWN_SHOP_STATUSES_SQL = "WITH " + _SHOPS + """
+SELECT shop_key, count(*) AS answers,
+       count(*) FILTER (WHERE """ + _SUCCESS + """) AS successful,
+       count(DISTINCT process_status_id) AS processes,
+       min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at
+FROM status_responses r
+WHERE NOT EXISTS (SELECT 1 FROM shops s WHERE s.shop_key = r.shop_key)
+GROUP BY shop_key"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "enabled_shops": ENABLED_SHOPS_SQL,
     "open_items": OPEN_ITEMS_SQL,
@@ -596,4 +623,6 @@ ORACLE_SQL: dict[str, str] = {
     "ship_lag_by_shop": SHIP_LAG_BY_SHOP_SQL,
     "report_shops": REPORT_SHOPS_SQL,
     "poll_batches": POLL_BATCHES_SQL,
+    "ack_latency_by_shop": ACK_LATENCY_BY_SHOP_SQL,
+    "unknown_shop_statuses": UNKNOWN_SHOP_STATUSES_SQL,
 }
