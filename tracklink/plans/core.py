@@ -8,7 +8,8 @@ list, shipments) below the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from tracklink.operators import matching, orders, polling, shops, statuses
+from pyspark.sql import functions as F
+from tracklink.operators import matching, metrics, orders, polling, shops, statuses
 from tracklink.operators.orders import OPEN_ITEM_COLUMNS
 from tracklink.operators.requests import REQUEST_COLUMNS
 from tracklink.plans.context import DEFAULT_PROFILE, RunContext
@@ -113,3 +114,38 @@ def shop_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RunContext(spark, tables_dir).tables
     return shops.shop_pattern_coverage(t.shop_settings, t.order_headers)
 
+
+STALE_AFTER_DAYS = 3
+
+
+def stale_open_items(
+    spark: SparkSession,
+    tables_dir: str,
+    profile: str = DEFAULT_PROFILE,
+    days: int = STALE_AFTER_DAYS,
+    as_of=None,
+) -> DataFrame:
+    """Open items still without a parcel more than ``days`` days after their order was placed.
+
+    The follow-up list for the carrier: rows of the backlog whose placement
+    time lies more than ``days`` days before ``as_of``.  ``as_of`` defaults to
+    the latest manifest arrival, the last moment the carrier's data covers,
+    so the same tables always give the same list; items without a
+    placement time cannot age and are left out.  ``age_days`` is the
+    fractional age at ``as_of``.
+    """
+    ctx = RunContext(spark, tables_dir, profile)
+    if as_of is None:
+        # A scalar subquery: evaluated once by Spark, never collected to the driver.
+        now = ctx.tables.manifest_lines.agg(F.max("arrived_at")).scalar()
+    else:
+        now = F.lit(str(as_of)).cast("timestamp_ntz")
+    backlog = matching.unmatched_open_items(ctx.open_items, ctx.assignments)
+    age = metrics.lag_hours(F.col("placed_at"), now) / 24.0
+    return (
+        backlog.where(F.col("placed_at").isNotNull())
+        .withColumn("age_days", age)
+        .where(F.col("age_days") > days)
+        .select("shop_key", "item_id", "order_ref", "order_id", "placed_at", "zip", "age_days")
+    )
+

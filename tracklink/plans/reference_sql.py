@@ -575,6 +575,15 @@ WHERE NOT EXISTS (SELECT 1 FROM shops s WHERE s.shop_key = r.shop_key)
 GROUP BY shop_key"""
 
 
+STALE_OPEN_ITEMS_SQL = "WITH " + _ASSIGNMENTS + """,
+backlog AS (""" + UNMATCHED_OPEN_ITEMS_SQL.split("WITH " + _ASSIGNMENTS, 1)[1] + """),
+aged AS (
+  SELECT *, (epoch_us((SELECT max(arrived_at) FROM manifest_lines)) - epoch_us(placed_at)) / 86400000000.0 AS age_days
+  FROM backlog WHERE placed_at IS NOT NULL
+)
+SELECT * FROM aged WHERE age_days > 3"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "enabled_shops": ENABLED_SHOPS_SQL,
     "open_items": OPEN_ITEMS_SQL,
@@ -625,4 +634,5 @@ ORACLE_SQL: dict[str, str] = {
     "poll_batches": POLL_BATCHES_SQL,
     "ack_latency_by_shop": ACK_LATENCY_BY_SHOP_SQL,
     "unknown_shop_statuses": UNKNOWN_SHOP_STATUSES_SQL,
+    "stale_open_items": STALE_OPEN_ITEMS_SQL,
 }
