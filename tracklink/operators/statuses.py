@@ -30,6 +30,9 @@ def shipment_report(status_responses: DataFrame, shipments: DataFrame) -> DataFr
     """Successful answers left-joined to the shipments of the same shop by entity id.
 
     A missing, null or unknown entity keeps the row with null shipment columns.
+    A null entity id can never match, so such rows join on a random key that
+    no item id can equal: they spread over all partitions instead of all
+    hashing to the one partition of the null key.
     """
     answers = with_fields(successful(status_responses)).select(
         "shop_key", "process_status_id", "polled_at",
@@ -40,10 +43,20 @@ def shipment_report(status_responses: DataFrame, shipments: DataFrame) -> DataFr
     sent = shipments.select(
         F.col("shop_key").alias("s_shop_key"), "order_id", "item_id", "parcel_number"
     )
-    cond = (answers["shop_key"] == sent["s_shop_key"]) & (answers["entity_id"] == sent["item_id"])
+    answers = answers.withColumn("_entity_key", spread_null_key(F.col("entity_id")))
+    cond = (
+        (answers["shop_key"] == sent["s_shop_key"])
+        & (answers["_entity_key"] == sent["item_id"])
+        & answers["entity_id"].isNotNull()
+    )
     return answers.join(sent, cond, "left").select(*REPORT_COLUMNS)
 
 
+def spread_null_key(key: Column) -> Column:
+    """``key``, or for a null key a random text starting with NUL, spread over all partitions."""
+    return F.coalesce(key, F.concat(F.lit("\u0000"), F.rand().cast("string")))
+
+
 def status_fields(status_responses: DataFrame) -> DataFrame:
     """One row per successful JSON-object answer and top-level key."""
     objects = successful(status_responses).where(J.is_json_object(F.col("body")))
