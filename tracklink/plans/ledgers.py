@@ -65,11 +65,14 @@ def parcel_master_upsert(spark: SparkSession, tables_dir: str, master_dir: str |
     rows = ctx.rows.join(ctx.arrivals, "file_name")
     master = VersionedTable(spark, master_dir or scratch_path(spark, "parcel_master"), merges.PARCEL_MASTER_SCHEMA)
     files = ctx.arrivals.select(
-        "file_name", F.date_format("arrived_at", "yyyy-MM").alias("month"), "arrived_at"
-    ).collect()
-    by_month: dict[str, list[tuple]] = {}
-    for r in files:
-        by_month.setdefault(r["month"], []).append((r["arrived_at"], r["file_name"]))
-    for month in sorted(by_month):
-        merge_manifest_files(master, rows, [name for _, name in sorted(by_month[month])])
+        "file_name", "arrived_at", F.date_format("arrived_at", "yyyy-MM").alias("month")
+    ).checkpoint()
+    months = sorted(r["month"] for r in files.select("month").distinct().collect())
+    for month in months:
+        # One month of file names at a time reaches the driver, in arrival order.
+        names = [
+            r["file_name"]
+            for r in files.where(F.col("month") == month).orderBy("arrived_at", "file_name").collect()
+        ]
+        merge_manifest_files(master, rows, names)
     return merges.parcel_master_view(master.read())

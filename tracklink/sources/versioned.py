@@ -39,12 +39,17 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={version:08d}")
 
-    def merged_keys(self) -> set[str]:
+    def _log(self, version: int) -> DataFrame:
+        return self.spark.read.schema("batch_key STRING").parquet(f"{self.path}/log/v={version:08d}")
+
+    def merged_keys(self, candidates: Iterable[str]) -> set[str]:
+        """Those of ``candidates`` already merged; only they, not the whole log, reach the driver."""
         version = self.latest_version()
-        if version is None:
+        wanted = sorted(set(candidates))
+        if version is None or not wanted:
             return set()
-        log = self.spark.read.parquet(f"{self.path}/log/v={version:08d}")
-        return {r["batch_key"] for r in log.collect()}
+        found = self._log(version).where(F.col("batch_key").isin(*wanted)).distinct().collect()
+        return {r["batch_key"] for r in found}
 
     def merge(
         self,
@@ -55,17 +60,19 @@ class VersionedTable:
         """Merge the batches not merged yet; returns False when there was nothing new.
 
         ``batch_rows(keys)`` gives the new rows already reduced to one row per
-        table key; ``combine(current, new)`` gives the next version.
+        table key; ``combine(current, new)`` gives the next version.  The log
+        of merged keys grows by a Spark union of the old log and the new keys.
         """
-        done = self.merged_keys()
-        new_keys = sorted(set(batch_keys) - done)
+        candidates = set(batch_keys)
+        new_keys = sorted(candidates - self.merged_keys(candidates))
         if not new_keys:
             return False
         previous = self.latest_version()
         version = 0 if previous is None else previous + 1
         nxt = combine(self.read(), batch_rows(new_keys))
-        keys = self.spark.createDataFrame([(k,) for k in sorted(done | set(new_keys))], "batch_key STRING")
+        added = self.spark.createDataFrame([(k,) for k in new_keys], "batch_key STRING")
+        keys = added if previous is None else self._log(previous).unionByName(added)
         # The log is written first; the version becomes visible only with its data's commit marker.
-        keys.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/log/v={version:08d}")
+        keys.write.mode("overwrite").parquet(f"{self.path}/log/v={version:08d}")
         nxt.write.mode("overwrite").parquet(f"{self.path}/data/v={version:08d}")
         return True
