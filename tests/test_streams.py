@@ -57,3 +57,32 @@ def test_ship_once_keeps_the_first_file(spark, workdir):
         ("a", "0001", "f1.csv"), ("b", "0002", "f2.csv"),
     ]
     assert ship_once(spark, inbox, items, None, out, ckpt).count() == 2
+
+
+def test_rejection_monitor_counts_late_acks(spark, workdir):
+    from tracklink.streaming.answers import ACK_SCHEMA, ack_rejection_monitor
+
+    source, out, ckpt = (os.path.join(workdir, n) for n in ("acks", "out", "ckpt"))
+    t = dt.datetime(2026, 5, 1, 10, 0)
+    ok = '{"processStatusId": "1"}'
+    first = [("s", "a", "0001", t + dt.timedelta(minutes=1), 200, ok),
+             ("s", "b", "0002", t + dt.timedelta(minutes=20), 500, None)]
+    spark.createDataFrame(first, ACK_SCHEMA).write.parquet(os.path.join(source, "part1"))
+    # The stream reads parquet files directly in its folder: link the written files up one level.
+    for name in os.listdir(os.path.join(source, "part1")):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(source, "part1", name), os.path.join(source, "1-" + name))
+
+    def run():
+        rows = ack_rejection_monitor(spark, source, out, ckpt).collect()
+        return sorted((r.window_start, r.acks, r.rejected) for r in rows)
+
+    assert run() == [(t, 1, 0), (t + dt.timedelta(minutes=15), 1, 1)]
+    # A late ack for the first window arrives in a later file; a restart without new files changes nothing.
+    late = [("s", "c", None, t + dt.timedelta(minutes=5), None, None)]
+    spark.createDataFrame(late, ACK_SCHEMA).write.parquet(os.path.join(source, "part2"))
+    for name in os.listdir(os.path.join(source, "part2")):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(source, "part2", name), os.path.join(source, "2-" + name))
+    assert run() == [(t, 2, 1), (t + dt.timedelta(minutes=15), 1, 1)]
+    assert run() == [(t, 2, 1), (t + dt.timedelta(minutes=15), 1, 1)]

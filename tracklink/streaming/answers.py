@@ -9,6 +9,7 @@ from tracklink.functions import json_fields as J
 from tracklink.operators.acks import with_rejection
 from tracklink.operators.statuses import REPORT_COLUMNS, is_success
 from tracklink.sources.versioned import VersionedTable
+from tracklink.streaming.inbox import read_outputs
 
 STATUS_SCHEMA = (
     "shop_key STRING, process_status_id BIGINT, polled_at TIMESTAMP_NTZ, http_status INT, body STRING"
@@ -129,8 +130,12 @@ def ack_rejection_monitor(
 ) -> DataFrame:
     """Acks and rejections per shop in tumbling 15-minute windows, with the rejection rate.
 
-    No watermark: every ack counts however late it arrives.  The state holds
-    one row per (shop, window); each batch rewrites the complete result.
+    No watermark: every ack counts however late it arrives, so the state
+    keeps one running total per (shop, window).  In update mode a batch
+    emits only the windows it changed, written to its own folder (a replayed
+    batch overwrites the same folder); the result keeps, per window, the row
+    of the latest batch, which carries the window's current total.  A batch
+    therefore costs the windows it touches, not every window ever seen.
     """
     acks = with_rejection(_source(spark, acks_dir, ACK_SCHEMA, max_files_per_trigger))
     windows = acks.groupBy("shop_key", F.window("sent_at", "15 minutes")).agg(
@@ -138,21 +143,35 @@ def ack_rejection_monitor(
         F.sum(F.col("reason").isNotNull().cast("long")).alias("rejected"),
     )
 
-    def publish(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(out_dir)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed.select(
+            "shop_key",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "acks", "rejected",
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        ).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     query = (
-        windows.writeStream.outputMode("complete")
+        windows.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_dir).select(
-        "shop_key",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "acks", "rejected",
-        (F.col("rejected") / F.col("acks")).cast("double").alias("rejection_rate"),
+    rows = read_outputs(
+        spark, out_dir, ("shop_key", "window_start", "window_end", "acks", "rejected", "batch_id"),
+        "shop_key STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, acks BIGINT, "
+        "rejected BIGINT, batch_id BIGINT",
+    )
+    current = rows.groupBy("shop_key", "window_start").agg(
+        F.max(F.struct("batch_id", "window_end", "acks", "rejected")).alias("_last")
+    )
+    return current.select(
+        "shop_key", "window_start",
+        F.col("_last.window_end").alias("window_end"),
+        F.col("_last.acks").alias("acks"),
+        F.col("_last.rejected").alias("rejected"),
+        (F.col("_last.rejected") / F.col("_last.acks")).cast("double").alias("rejection_rate"),
     )
