@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklink.functions import json_fields as J
 from tracklink.operators.acks import with_rejection
-from tracklink.operators.statuses import REPORT_COLUMNS, is_success
+from tracklink.operators.statuses import REPORT_COLUMNS, is_success, shipment_report
 from tracklink.sources.versioned import VersionedTable
 from tracklink.streaming.inbox import read_outputs
 
@@ -39,22 +39,13 @@ def status_report_stream(
 ) -> DataFrame:
     """Join status answers as they arrive to the stored shipments; append report rows per shop.
 
-    A stream-static left join into a Parquet file sink: the sink's commit log
-    and the checkpoint make every answer land exactly once across restarts.
+    The rows are those of the batch report (the same join, applied to each
+    micro-batch as a stream-static left join) written to a Parquet file
+    sink: the sink's commit log and the checkpoint make every answer land
+    exactly once across restarts.
     """
-    answers = _source(spark, status_dir, STATUS_SCHEMA, max_files_per_trigger).where(
-        is_success(F.col("http_status"))
-    )
-    fields = J.fields_map(F.col("body"))
-    answers = answers.select(
-        "shop_key", "process_status_id", "polled_at",
-        fields.getItem("entityId").alias("entity_id"),
-        fields.getItem("status").alias("status"),
-        fields.alias("fields"),
-    )
-    sent = shipments.select(F.col("shop_key").alias("s_shop_key"), "order_id", "item_id", "parcel_number")
-    cond = (answers["shop_key"] == sent["s_shop_key"]) & (answers["entity_id"] == sent["item_id"])
-    report = answers.join(sent, cond, "left").select(*REPORT_COLUMNS)
+    answers = _source(spark, status_dir, STATUS_SCHEMA, max_files_per_trigger)
+    report = shipment_report(answers, shipments)
     query = (
         report.writeStream.format("parquet")
         .option("path", out_dir)
