@@ -42,18 +42,21 @@ def zip_mismatch_parcels(parcels: DataFrame, open_items: DataFrame) -> DataFrame
 
 
 def foreign_item_refs(parcels: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Parcels whose suffixes name item ids the order does not have."""
-    ids = item_order_numbers(order_items).groupBy("order_id").agg(
-        F.collect_set("item_id").alias("_ids")
-    )
-    joined = parcels.join(ids, "order_id", "left")
-    unknown = F.filter(
-        "item_refs",
-        lambda t: (t != "") & ~F.coalesce(F.array_contains(F.col("_ids"), t), F.lit(False)),
-    )
-    return joined.select("file_name", "line_no", "order_id", unknown.alias("unknown_refs")).where(
-        F.size("unknown_refs") > 0
-    )
+    """Parcels whose suffixes name item ids the order does not have.
+
+    Each non-empty suffix token becomes a row with its position and is
+    anti-joined on (order id, item id) against the items; the tokens left are
+    regrouped per parcel line in their original order.  No order's item ids
+    are gathered into one value, and a group holds only one line's tokens.
+    """
+    ids = item_order_numbers(order_items).select("order_id", F.col("item_id").alias("token")).distinct()
+    tokens = parcels.select(
+        "file_name", "line_no", "order_id", F.posexplode("item_refs").alias("pos", "token")
+    ).where(F.col("token") != "")
+    unknown = tokens.join(ids, ["order_id", "token"], "left_anti")
+    return unknown.groupBy("file_name", "line_no", "order_id").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_tokens")
+    ).select("file_name", "line_no", "order_id", F.col("_tokens.token").alias("unknown_refs"))
 
 
 def inactive_orders_with_parcels(order_headers: DataFrame, order_items: DataFrame, parcels: DataFrame) -> DataFrame:
