@@ -58,16 +58,23 @@ def test_missing_required_column_names_the_file(spark, workdir):
         manifest_rows(read_manifest_folder(spark, workdir))
 
 
-def test_line_numbers_survive_split_files(spark, workdir):
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffle"])
+def test_line_numbers_survive_split_files(spark, workdir, broadcast):
     lines = ["parcel_number;parcel_reference1;recipient_zip"] + [
         f"{i:014d};{1000 + i}_x;{i % 97:04d}AB" for i in range(20000)
     ]
     _write(workdir, "big.csv", lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    if not broadcast:
+        # The split table joins the lines by a shuffle, as it does when there are very many files.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         rows = manifest_rows(read_manifest_folder(spark, workdir))
         got = {r.line_no: r.parcel_number for r in rows.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert len(got) == 20000
     assert all(got[i + 2] == f"{i:014d}" for i in range(20000))

@@ -61,8 +61,9 @@ def read_manifest_folder(spark: SparkSession, folder: str | Sequence[str]) -> Da
     )
     before = Window.partitionBy("file_name").orderBy("block_start")
     splits = splits.withColumn("first_line", F.sum("rows").over(before) - F.col("rows") + 1)
-    # One row per file split: small next to the lines, so it is broadcast.
-    return raw.join(F.broadcast(splits), ["file_name", "block_start"]).select(
+    # One row per file split: far smaller than the lines, but it grows with the number of files,
+    # so adaptive execution broadcasts it only when its measured size allows.
+    return raw.join(splits, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("first_line") + F.col("row_id") - F.col("first_row")).cast("int").alias("line_no"),
         "line",
