@@ -24,7 +24,7 @@ def _job(name):
     raise LookupError(name)
 
 
-CASES = sorted(R.ORACLE_SQL.items())
+CASES = sorted(R.JOB_SQL.items())
 
 
 def _norm(v):

@@ -584,7 +584,7 @@ aged AS (
 SELECT * FROM aged WHERE age_days > 3"""
 
 
-ORACLE_SQL: dict[str, str] = {
+JOB_SQL: dict[str, str] = {
     "enabled_shops": ENABLED_SHOPS_SQL,
     "open_items": OPEN_ITEMS_SQL,
     "match_candidates": MATCH_CANDIDATES_SQL,
