@@ -6,7 +6,7 @@ rate of acknowledgements with the same traits, shrunk towards the rate of
 the broader group when few such acknowledgements exist (an empirical-Bayes
 estimate): global, then per shop, then per shop and tracking-number trait.
 The trait is whether a tracking number is present and well-formed.  All
-rates are grouped counts; only the single global rate reaches the driver.
+rates are grouped counts; the global rate is a scalar subquery.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def rejection_risk_scores(acks: DataFrame, unsent: DataFrame) -> DataFrame:
         parcel_trait(F.col("parcel_number")).alias("parcel_trait"),
         F.col("reason").isNotNull().cast("double").alias("rejected"),
     )
-    global_rate = labelled.agg(F.coalesce(F.avg("rejected"), F.lit(0.0))).collect()[0][0]
+    # A scalar subquery: the global rate is computed once by Spark and not collected.
+    global_rate = labelled.agg(F.coalesce(F.avg("rejected"), F.lit(0.0))).scalar()
     # The rate tables have one row per shop key (and trait) seen in the acknowledgements; nothing
     # bounds those keys, so adaptive execution chooses a broadcast from their measured size.
     by_shop = labelled.groupBy("shop_key").agg(
@@ -53,7 +54,7 @@ def rejection_risk_scores(acks: DataFrame, unsent: DataFrame) -> DataFrame:
         .join(by_shop, "shop_key", "left")
         .join(by_trait, ["shop_key", "parcel_trait"], "left")
     )
-    shop_rate = _smoothed(F.coalesce("s_rej", F.lit(0.0)), F.coalesce("s_n", F.lit(0)), F.lit(global_rate))
+    shop_rate = _smoothed(F.coalesce("s_rej", F.lit(0.0)), F.coalesce("s_n", F.lit(0)), global_rate)
     trait_rate = _smoothed(F.coalesce("t_rej", F.lit(0.0)), F.coalesce("t_n", F.lit(0)), shop_rate)
     return scored.select(
         "shop_key", "item_id", "parcel_number", "request_seq", "parcel_trait",
