@@ -4,6 +4,7 @@ import pytest
 
 from tracklink.operators.parcels import load_parcels
 from tracklink.sources.manifests import manifest_rows, read_manifest_folder
+from tracklink.sources import manifests as manifests_module
 
 
 def _write(folder, name, lines):
@@ -59,7 +60,7 @@ def test_missing_required_column_names_the_file(spark, workdir):
 
 
 @pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffle"])
-def test_line_numbers_survive_split_files(spark, workdir, broadcast):
+def test_line_numbers_survive_split_files(spark, workdir, broadcast, monkeypatch):
     lines = ["parcel_number;parcel_reference1;recipient_zip"] + [
         f"{i:014d};{1000 + i}_x;{i % 97:04d}AB" for i in range(20000)
     ]
@@ -67,6 +68,7 @@ def test_line_numbers_survive_split_files(spark, workdir, broadcast):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     if not broadcast:
         # The split table joins the lines by a shuffle, as it does when there are very many files.
+        monkeypatch.setattr(manifests_module, "MAX_BROADCAST_SPLITS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:

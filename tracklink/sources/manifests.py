@@ -28,6 +28,10 @@ ROWS_SCHEMA = (
 )
 
 
+# Most rows of the per-split line-count table to broadcast (file name and three numbers each).
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def read_manifest_folder(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
     """Read every ``*.csv`` file directly in a folder (or the given files) as numbered lines.
 
@@ -61,8 +65,12 @@ def read_manifest_folder(spark: SparkSession, folder: str | Sequence[str]) -> Da
     )
     before = Window.partitionBy("file_name").orderBy("block_start")
     splits = splits.withColumn("first_line", F.sum("rows").over(before) - F.col("rows") + 1)
-    # One row per file split: far smaller than the lines, but it grows with the number of files,
-    # so adaptive execution broadcasts it only when its measured size allows.
+    # One row per file split.  A split is a file's first block or a later block that fills a scan
+    # partition of its own, so there are at most files + scan partitions rows, both known from
+    # planning alone.  Under the limit the table is broadcast; above it, adaptive execution
+    # chooses the join from its measured size.
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return raw.join(splits, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("first_line") + F.col("row_id") - F.col("first_row")).cast("int").alias("line_no"),
