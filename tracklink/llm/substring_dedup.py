@@ -25,6 +25,8 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 WHOLE = -1
+#: Anchors only lead to windows, so a chance match does no harm and shorter keys save a fifth of their shuffle.
+ANCHOR_KEY = np.uint64((1 << 48) - 1)
 
 _ROWS = "key long, doc_id long, pos int, known boolean"
 
@@ -115,7 +117,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = mix(sums[words.bounds[long + 1]] - sums[words.bounds[long]] + sizes[long].astype(np.uint64))
             if len(at):
                 yield _reduced(
-                    np.concatenate([grams[at], texts]), np.concatenate([ids[document[at]], ids[long]]),
+                    np.concatenate([grams[at] & ANCHOR_KEY, texts]), np.concatenate([ids[document[at]], ids[long]]),
                     np.concatenate([pos[at], np.full(len(long), WHOLE)]), mutual=True,
                 )
 
@@ -204,7 +206,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), F.concat(F.coalesce("text", F.lit("")), F.lit(" ")).alias("text"))
     anchors = _repeated(documents.mapInArrow(_anchors, _ROWS), mutual=True)
     marks = anchors.groupBy("doc_id").agg(F.collect_list("pos").alias("marks"))
-    near = documents.join(marks, "doc_id").mapInArrow(_windows, _ROWS)
+    # Both joins below keep all documents, so that Spark shuffles the texts once for the two of them.
+    near = documents.join(marks, "doc_id", "left").mapInArrow(_windows, _ROWS)
     copies = marks.where(F.array_contains("marks", WHOLE)).select("doc_id", F.array(F.lit(WHOLE)).alias("repeats"))
     repeats = _repeated(near, mutual=False).groupBy("doc_id").agg(F.collect_list("pos").alias("repeats")).unionByName(copies)
     return documents.join(repeats, "doc_id", "left").mapInArrow(
