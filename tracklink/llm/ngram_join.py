@@ -177,7 +177,9 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(key, doc_id)``: per document the rarest shingles that any similar document must meet.
+    """``(key, doc_id, n_shingles, rest)``: the rarest shingles, of which similar documents share one.
+
+    ``rest`` counts the shingles of the document from this one on.
 
     Shingles of one document only take up places of the prefix without a row;
     a document of which too few occur elsewhere has no row at all.
@@ -186,13 +188,13 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     frequency = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     live = rows.join(frequency, "key")
     asked = F.ceil(F.col("n_shingles") * percent / 100)
-    ranked = live.join(sets.select("doc_id", (F.octet_length("shingles") / 8).alias("n_shingles")), "doc_id")
+    ranked = live.join(sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles")), "doc_id")
     by_document = Window.partitionBy("doc_id")
     return (
         ranked.withColumn("live", F.count(F.lit(1)).over(by_document))
         .withColumn("rank", F.row_number().over(by_document.orderBy("n", "key")))
         .where(F.col("rank") <= F.col("live") - asked + 1)
-        .select("key", "doc_id")
+        .select("key", "doc_id", "n_shingles", (F.col("live") - F.col("rank") + 1).alias("rest"))
     )
 
 
@@ -218,29 +220,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _link(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar documents.
 
-    Each round takes the first few documents of a shingle as pivots and
-    verifies the others against them, unless the two are connected already.
+    Each round takes a few documents of a shingle as pivots and verifies the
+    others against them, unless the two are connected already.
     A pivot has then met all documents of its shingle and leaves it.  Four
     times as many pivots follow in each round, until no shingle joins
     documents that are not connected.
     """
-    links, pivots = None, 1
+    links, pivots, kept = None, 1, ["key", "doc_id", "n_shingles", "rest"]
     index = stored(index.withColumn("group", F.col("doc_id")), "shingle-index")
     while True:
         spread = index.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
         index = index.join(spread.select("key"), "key", "left_semi")
-        order = Window.partitionBy("key").orderBy(F.xxhash64("doc_id"), "doc_id")
+        # Pivots come from the largest group of a shingle, which the documents outside it most likely join.
+        size = F.count(F.lit(1)).over(Window.partitionBy("key", "group"))
+        order = Window.partitionBy("key").orderBy(F.desc("size"), F.xxhash64("group"), F.xxhash64("doc_id"), "doc_id")
+        index = index.select(*kept, "group", size.alias("size"))
         index = stored(index.withColumn("rank", F.row_number().over(order)), "shingle-index")
         if index.isEmpty():
             return links
-        chosen = index.where(F.col("rank") <= pivots).select("key", F.col("doc_id").alias("b"), F.col("group").alias("_group"), F.col("rank").alias("_rank"))
-        pairs = index.join(chosen, "key").where((F.col("rank") > F.col("_rank")) & (F.col("group") != F.col("_group")))
+        chosen = index.where(F.col("rank") <= pivots).select(
+            "key", F.col("doc_id").alias("b"), *[F.col(c).alias(f"_{c}") for c in ("group", "rank", "n_shingles", "rest")]
+        )
+        # At the first shingle that two similar documents share, enough of both must still follow.
+        enough = (100 + percent) * F.least("rest", "_rest") >= percent * (F.col("n_shingles") + F.col("_n_shingles"))
+        pairs = index.join(chosen, "key").where(
+            (F.col("rank") > F.col("_rank")) & (F.col("group") != F.col("_group")) & enough
+        )
         found = stored(_verified(pairs.select(F.col("doc_id").alias("a"), "b").distinct(), sets, percent), "similar-pairs")
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).withColumnRenamed("node", "doc_id")
         index = (
-            index.where(F.col("rank") > pivots).select("key", "doc_id").join(groups, "doc_id", "left")
-            .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("group"))
+            index.where(F.col("rank") > pivots).select(*kept).join(groups, "doc_id", "left")
+            .select(*kept, F.coalesce("component_id", "doc_id").alias("group"))
         )
         pivots *= PIVOTS
 
