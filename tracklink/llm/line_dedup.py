@@ -24,7 +24,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("_text"), "source", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")
     )
     line = F.btrim("line", F.lit(" \t\r"))
-    return placed.select("doc_id", "_text", "source", "pos", F.xxhash64(line).alias("line")).where(line != "")
+    return placed.where(line != "").select("doc_id", "_text", "source", "pos", F.xxhash64(line).alias("line"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
