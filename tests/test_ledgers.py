@@ -36,14 +36,13 @@ def test_parcel_master_reruns_and_groupings(spark, data_root, workdir):
     assert not ledgers.merge_manifest_files(pairs, rows, names[:3])
 
 
-def test_ack_ledger_reruns(spark, data_root, workdir):
-    tables = f"{data_root}/sf0.001"
-    path = os.path.join(workdir, "acks")
-    first = _rows(ledgers.shipment_ledger_merge(spark, tables, path))
-    ledger = VersionedTable(spark, path, merges.LEDGER_SCHEMA)
-    version = ledger.latest_version()
-    assert _rows(ledgers.shipment_ledger_merge(spark, tables, path)) == first
-    assert ledger.latest_version() == version
-    acks = RunContext(spark, tables).tables.submission_acks
-    some_day = acks.select(merges.ack_day(F.col("sent_at")).alias("d")).where("d IS NOT NULL").first()["d"]
-    assert not ledgers.merge_ack_days(ledger, acks, [some_day])
+def test_late_acknowledgements_of_a_merged_day_count(spark, data_root, workdir):
+    acks = RunContext(spark, f"{data_root}/sf0.001").tables.submission_acks
+    path, whole = os.path.join(workdir, "acks"), os.path.join(workdir, "whole")
+    ledgers.merge_ack_days(acks.where(F.hour("sent_at") < 12), path)
+    ledgers.merge_ack_days(acks, path)
+    ledgers.merge_ack_days(acks, whole)
+    full = _rows(ledgers.read_ack_ledger(spark, whole))
+    assert _rows(ledgers.read_ack_ledger(spark, path)) == full
+    ledgers.merge_ack_days(acks, path)
+    assert _rows(ledgers.read_ack_ledger(spark, path)) == full

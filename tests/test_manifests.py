@@ -4,7 +4,6 @@ import pytest
 
 from tracklink.operators.parcels import load_parcels
 from tracklink.sources.manifests import manifest_rows, read_manifest_folder
-from tracklink.sources import manifests as manifests_module
 
 
 def _write(folder, name, lines):
@@ -60,7 +59,7 @@ def test_missing_required_column_names_the_file(spark, workdir):
 
 
 @pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffle"])
-def test_line_numbers_survive_split_files(spark, workdir, broadcast, monkeypatch):
+def test_line_numbers_survive_split_files(spark, workdir, broadcast):
     lines = ["parcel_number;parcel_reference1;recipient_zip"] + [
         f"{i:014d};{1000 + i}_x;{i % 97:04d}AB" for i in range(20000)
     ]
@@ -68,7 +67,6 @@ def test_line_numbers_survive_split_files(spark, workdir, broadcast, monkeypatch
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     if not broadcast:
         # The split table joins the lines by a shuffle, as it does when there are very many files.
-        monkeypatch.setattr(manifests_module, "MAX_BROADCAST_SPLITS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -80,3 +78,21 @@ def test_line_numbers_survive_split_files(spark, workdir, broadcast, monkeypatch
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert len(got) == 20000
     assert all(got[i + 2] == f"{i:014d}" for i in range(20000))
+
+
+def test_file_names_are_taken_literally(spark, workdir):
+    names = ["plain.csv", "export (1).csv", "export[2].csv", "a+b.csv", "50%25.csv"]
+    for k, name in enumerate(names):
+        _write(workdir, name, ["parcel_number;parcel_reference1;recipient_zip", f"{k};2;3", ""])
+    paths = [os.path.join(workdir, name) for name in names]
+    for source in (workdir, paths):
+        rows = manifest_rows(read_manifest_folder(spark, source)).where("parcel_number IS NOT NULL").collect()
+        assert {r.file_name: r.parcel_number for r in rows} == {name: str(k) for k, name in enumerate(names)}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_manifest_folder(spark, [*paths, os.path.join(workdir, "gone[1].csv")])
+
+
+def test_blank_data_lines_are_rows(spark, workdir):
+    _write(workdir, "b.csv", ["parcel_number;parcel_reference1;recipient_zip", "1;2;3", "", "4;5;6"])
+    rows = manifest_rows(read_manifest_folder(spark, workdir)).orderBy("line_no").collect()
+    assert [r.parcel_number for r in rows] == ["1", None, "4"]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from tracklink.streaming import answers
 from tracklink.streaming.inbox import consume_manifests, ship_once
 
 HEADER = "parcel_number;parcel_reference1;recipient_zip"
@@ -86,3 +87,23 @@ def test_rejection_monitor_counts_late_acks(spark, workdir):
             os.link(os.path.join(source, "part2", name), os.path.join(source, "2-" + name))
     assert run() == [(t, 2, 1), (t + dt.timedelta(minutes=15), 1, 1)]
     assert run() == [(t, 2, 1), (t + dt.timedelta(minutes=15), 1, 1)]
+
+
+def test_latest_status_survives_a_crash_before_the_commit(spark, workdir):
+    """The table was written but the batch not committed: the replay must finish and change nothing."""
+    source, table, checkpoint = (os.path.join(workdir, name) for name in ("in", "table", "checkpoint"))
+    body = '{"processStatusId": 1, "status": "%s", "entityId": "7"}'  # made up for the test
+    for day, status in enumerate(("PENDING", "SUCCESS"), 1):
+        spark.sql(
+            f"SELECT 'a' shop_key, 1L process_status_id, TIMESTAMP_NTZ '2026-05-0{day} 10:00:00' polled_at, 200 http_status, "
+            f"'{body % status}' body"
+        ).write.mode("append").parquet(source)
+        result = answers.latest_status_stream(spark, source, table, checkpoint).collect()
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    assert answers.latest_status_stream(spark, source, table, checkpoint).collect() == result
+    assert [r.status for r in result] == ["SUCCESS"]

@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEDGER_SCHEMA = (
-    "shop_key STRING, item_id STRING, sends BIGINT, first_sent_at TIMESTAMP_NTZ, "
-    "last_sent_at TIMESTAMP_NTZ, last STRUCT<sent_at: TIMESTAMP_NTZ, parcel_number: STRING, http_status: INT>"
-)
 PARCEL_MASTER_SCHEMA = (
     "parcel_number STRING, first_arrival TIMESTAMP_NTZ, last_arrival TIMESTAMP_NTZ, sightings BIGINT, "
     "last STRUCT<arrived_at: TIMESTAMP_NTZ, file_name: STRING, line_no: INT, parcel_ref: STRING, "
@@ -26,8 +22,8 @@ def ack_day(sent_at) -> F.Column:
 
 
 def summarize_acks(acks: DataFrame) -> DataFrame:
-    """One ledger row per (shop, item) of a batch of acknowledgements."""
-    return acks.where(F.col("item_id").isNotNull()).groupBy("shop_key", "item_id").agg(
+    """What each calendar day adds to the ledger: one row per day, shop and item."""
+    return acks.where(F.col("item_id").isNotNull()).groupBy(ack_day(F.col("sent_at")).alias("day"), "shop_key", "item_id").agg(
         F.count_distinct("sent_at").alias("sends"),
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),
@@ -35,15 +31,13 @@ def summarize_acks(acks: DataFrame) -> DataFrame:
     )
 
 
-def combine_ledgers(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert: a full outer join by key adding counts and keeping the extreme values."""
-    a, b = current.alias("a"), new.alias("b")
-    return a.join(b, ["shop_key", "item_id"], "full_outer").select(
-        "shop_key", "item_id",
-        (F.coalesce(F.col("a.sends"), F.lit(0)) + F.coalesce(F.col("b.sends"), F.lit(0))).alias("sends"),
-        F.least("a.first_sent_at", "b.first_sent_at").alias("first_sent_at"),
-        F.greatest("a.last_sent_at", "b.last_sent_at").alias("last_sent_at"),
-        F.greatest("a.last", "b.last").alias("last"),
+def combine_days(days: DataFrame) -> DataFrame:
+    """One ledger row per shop and item from the contributions of its days."""
+    return days.groupBy("shop_key", "item_id").agg(
+        F.sum("sends").alias("sends"),
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max("last_sent_at").alias("last_sent_at"),
+        F.max("last").alias("last"),
     )
 
 

@@ -5,23 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Shop settings are configuration, not data; a larger table means a broken
-# configuration, and the bound is what makes broadcasting them safe.
-MAX_SHOPS = 10_000
-
 
 def enabled_shops(run_profiles: DataFrame, shop_settings: DataFrame, profile: str = "daily") -> DataFrame:
     """Clean shop keys of a profile with their order-name patterns.
 
-    The raw comma-separated list is lower-cased, split on ``,`` and trimmed;
-    empty and repeated names are dropped.  Every remaining name must be a
+    The raw comma-separated list is lower-cased, split on ``,`` and stripped
+    of white space; empty and repeated names are dropped.  Every remaining name must be a
     configured ``shop_key``: an unknown name (or an unknown profile) fails
     here, before any job writes output.
     """
     names = (
         run_profiles.where(F.col("profile") == profile)
         .select(F.explode(F.split(F.lower(F.col("enabled_shops")), ",", -1)).alias("name"))
-        .select(F.trim(F.col("name")).alias("shop_key"))
+        .select(F.regexp_replace("name", r"^\s+|\s+$", "").alias("shop_key"))
         .where(F.col("shop_key") != "")
         .distinct()
     )
@@ -34,8 +30,6 @@ def enabled_shops(run_profiles: DataFrame, shop_settings: DataFrame, profile: st
     ).collect()[0]
     if check["unknown"]:
         raise ValueError(f"profile {profile} enables an unknown shop: {check['first_unknown']}")
-    if check["shops"] > MAX_SHOPS:
-        raise ValueError(f"profile {profile} enables {check['shops']} shops, more than {MAX_SHOPS}")
     if check["shops"] == 0 and run_profiles.where(F.col("profile") == profile).limit(1).count() == 0:
         raise ValueError(f"unknown run profile: {profile}")
     return resolved
@@ -52,7 +46,7 @@ def pattern_match(shop: Column, pattern: Column) -> Column:
 def assign_shops(headers: DataFrame, shops: DataFrame) -> DataFrame:
     """Each header once per shop whose pattern its ``shop`` matches.
 
-    ``shops`` is the small, bounded shop configuration and is broadcast; the
+    ``shops`` is configuration with one row per shop and is broadcast; the
     pattern is a column, so this is a broadcast nested-loop join that never
     moves the headers.
     """

@@ -7,43 +7,34 @@ from pyspark.sql import functions as F
 
 from tracklink.operators import merges
 from tracklink.plans.context import RunContext
-from tracklink.session import scratch_path
+from tracklink.session import list_names, scratch_path
 from tracklink.sources.versioned import VersionedTable
 
 
-def merge_ack_days(ledger: VersionedTable, acks: DataFrame, days: list[str]) -> bool:
-    """Upsert the acknowledgements of the given calendar days (``yyyy-MM-dd``) into the ledger.
+def merge_ack_days(acks: DataFrame, ledger_dir: str) -> None:
+    """Store what the days of these acknowledgements add to the ledger.
 
-    Days already merged are skipped, so merging the same day twice changes nothing.
+    Each merge writes a folder of its own with one row per day, shop and item.
+    A day that comes again replaces its earlier contribution, so pass all
+    acknowledgements of a day; late ones then count, and repeating a merge
+    changes nothing.
     """
-    day = merges.ack_day(F.col("sent_at"))
-    return ledger.merge(
-        days,
-        lambda keys: merges.summarize_acks(acks.where(day.isin(*keys))),
-        merges.combine_ledgers,
-    )
+    done = [int(n.split("=")[1]) for n in list_names(acks.sparkSession, ledger_dir) if n.startswith("merge=")]
+    merges.summarize_acks(acks).write.parquet(f"{ledger_dir}/merge={max(done, default=0) + 1}")
 
 
-def _month_groups(df: DataFrame, day_col) -> list[list[str]]:
-    """The distinct days of a table grouped by month, in order (a short list of dates)."""
-    days = [r[0] for r in df.select(day_col.alias("d")).where(F.col("d").isNotNull()).distinct().collect()]
-    by_month: dict[str, list[str]] = {}
-    for d in sorted(days):
-        by_month.setdefault(d[:7], []).append(d)
-    return [by_month[m] for m in sorted(by_month)]
+def read_ack_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The ledger: the latest contribution of every day, combined per shop and item."""
+    days = spark.read.parquet(ledger_dir)
+    latest = days.groupBy("day").agg(F.max("merge").alias("merge"))
+    return merges.ledger_view(merges.combine_days(days.join(latest, ["day", "merge"])))
 
 
 def shipment_ledger_merge(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Build the confirmation ledger per shop and item by merging acknowledgements by day.
-
-    Days are merged in order, one month of days per merge; the result is the
-    same for any grouping of days.
-    """
-    acks = RunContext(spark, tables_dir).tables.submission_acks
-    ledger = VersionedTable(spark, ledger_dir or scratch_path(spark, "ack_ledger"), merges.LEDGER_SCHEMA)
-    for days in _month_groups(acks, merges.ack_day(F.col("sent_at"))):
-        merge_ack_days(ledger, acks, days)
-    return merges.ledger_view(ledger.read())
+    """Merge all stored acknowledgements into the confirmation ledger per shop and item and return it."""
+    path = ledger_dir or scratch_path(spark, "ack_ledger")
+    merge_ack_days(RunContext(spark, tables_dir).tables.submission_acks, path)
+    return read_ack_ledger(spark, path)
 
 
 def merge_manifest_files(master: VersionedTable, rows_with_arrivals: DataFrame, files: list[str]) -> bool:

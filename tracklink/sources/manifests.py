@@ -13,13 +13,14 @@ header of each file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tracklink.functions.csv_fields import NULL_TOKENS, SEPARATOR, null_if_token, split_fields
+from tracklink.session import scratch_path
 
 REQUIRED_COLUMNS = ("parcel_number", "parcel_reference1", "recipient_zip")
 LINES_SCHEMA = "file_name STRING, line_no INT, line STRING"
@@ -28,49 +29,45 @@ ROWS_SCHEMA = (
 )
 
 
-# Most rows of the per-split line-count table to broadcast (file name and three numbers each).
-MAX_BROADCAST_SPLITS = 200_000
+def _literal(path: str) -> str:
+    """A path whose glob characters stand for themselves."""
+    return re.sub(r"([\\[\]{}*?])", r"\\\1", path)
 
 
 def read_manifest_folder(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
     """Read every ``*.csv`` file directly in a folder (or the given files) as numbered lines.
 
     Returns ``(file_name, line_no, line)`` with ``line_no`` 1 for the header.
-    Line numbers come from the scan itself: within a file split, rows keep
-    their order and ``monotonically_increasing_id`` is consecutive, so a
-    small per-split count table gives every split its first line number.
-    No file is ever loaded into a single task as a whole.
+    The text is scanned once, into a table below the checkpoint folder that
+    keeps each line's file block and row id.  Rows of a block are in file order
+    with consecutive ids, so a count per block gives every block its first
+    line number.  No file is ever loaded into a single task as a whole.  A
+    folder without CSV files gives no rows; a missing folder or file fails.
     """
-    paths = [folder] if isinstance(folder, str) else list(folder)
+    paths = [folder] if isinstance(folder, str) else [_literal(path) for path in folder]
     if not paths:
         return spark.createDataFrame([], LINES_SCHEMA)
-    try:
-        raw = (
-            spark.read.option("pathGlobFilter", "*.csv")
-            .option("recursiveFileLookup", "false")
-            .text(paths)
-            .select(
-                F.col("value").alias("line"),
-                F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_block_start").alias("block_start"),
-                F.monotonically_increasing_id().alias("row_id"),
-            )
+    # The metadata column holds the name as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    scanned = (
+        spark.read.option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "false")
+        .text(paths)
+        .select(
+            F.col("value").alias("line"),
+            name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
         )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Unable to infer" in str(err):
-            return spark.createDataFrame([], LINES_SCHEMA)
-        raise
+    )
+    stored = scratch_path(spark, "manifest_lines")
+    scanned.write.parquet(stored)
+    raw = spark.read.schema(scanned.schema).parquet(stored)
     splits = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows")
     )
     before = Window.partitionBy("file_name").orderBy("block_start")
     splits = splits.withColumn("first_line", F.sum("rows").over(before) - F.col("rows") + 1)
-    # One row per file split.  A split is a file's first block or a later block that fills a scan
-    # partition of its own, so there are at most files + scan partitions rows, both known from
-    # planning alone.  Under the limit the table is broadcast; above it, adaptive execution
-    # chooses the join from its measured size.
-    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     return raw.join(splits, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("first_line") + F.col("row_id") - F.col("first_row")).cast("int").alias("line_no"),
@@ -123,11 +120,11 @@ def parse_fields(line: Column, width: int) -> Column:
 def manifest_fields(lines: DataFrame, width: int) -> DataFrame:
     """Data lines with their file's header names and their parsed fields.
 
-    Returns ``(file_name, line_no, line, names, fields)``; blank lines are not
-    data.  The header table has one row per file and is joined on
+    Returns ``(file_name, line_no, line, names, fields)``; a blank line is a row
+    without values.  The header table has one row per file and is joined on
     ``file_name``; adaptive execution broadcasts it when it is small.
     """
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+    data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", parse_fields(F.col("line"), width).alias("fields")
     )
     return data.join(_headers(lines), "file_name")

@@ -71,8 +71,10 @@ def write_reports(report: DataFrame, staging: str, path: str, run_stamp: str) ->
     shipment column gets the prefix ``status_``.  Shops without rows get no
     report.  Returns the shops written.
     """
-    write_table(report.select(*REPORT_COLUMNS), staging, ["shop_key"])
-    staged = report.sparkSession.read.parquet(staging)
+    report = report.select(*REPORT_COLUMNS)
+    write_table(report, staging, ["shop_key"])
+    # The schema keeps a shop key such as 007 as text and lets a run without rows be read.
+    staged = report.sparkSession.read.schema(report.schema).parquet(staging)
     written = []
     for shop, keys in sorted(report_key_columns(staged).items()):
         cols = [

@@ -51,6 +51,12 @@ class VersionedTable:
         found = self._log(version).where(F.col("batch_key").isin(*wanted)).distinct().collect()
         return {r["batch_key"] for r in found}
 
+    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge rows whose repetition changes nothing; no log of batches is kept."""
+        previous = self.latest_version()
+        version = 0 if previous is None else previous + 1
+        combine(self.read(), rows).write.mode("overwrite").parquet(f"{self.path}/data/v={version:08d}")
+
     def merge(
         self,
         batch_keys: Iterable[str],

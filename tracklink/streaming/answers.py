@@ -56,7 +56,7 @@ def status_report_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_dir).select(*REPORT_COLUMNS)
+    return spark.read.schema(report.schema).parquet(out_dir).select(*REPORT_COLUMNS)
 
 
 def combine_latest(current: DataFrame, new: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def latest_status_stream(
 
     A streaming aggregation keeps ``max(struct(polled_at, body))`` per key in
     the state store; in update mode each batch upserts only the keys it
-    changed.  Merging a batch again (after a restart) changes nothing.
+    changed.  A batch replayed after a crash is merged again, which changes
+    nothing, and so brings its state store up to date.
     """
     answers = _source(spark, status_dir, STATUS_SCHEMA, max_files_per_trigger).where(
         is_success(F.col("http_status")) & J.is_json_object(F.col("body"))
@@ -99,7 +100,7 @@ def latest_status_stream(
     table = VersionedTable(spark, table_dir, LATEST_SCHEMA)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.merge([f"{batch_id:012d}"], lambda _keys: changed, combine_latest)
+        table.upsert(changed, combine_latest)
 
     query = (
         latest.writeStream.outputMode("update")
