@@ -3,8 +3,8 @@
 A text is the average of the embeddings of its letter 3- and 4-grams (hashed
 into a fixed table), followed by a linear softmax.  The model is trained by
 stochastic gradient descent on a bounded sample of labelled snippets and its
-confidence is calibrated with a temperature on snippets it was not trained on,
-so that a score below one half means "more likely wrong than right".
+confidence is calibrated with a temperature on snippets it was not trained on.
+A text is rejected when its best language is hardly likelier than a guess.
 """
 
 from __future__ import annotations
@@ -155,17 +155,19 @@ def train(labelled: DataFrame, rows_per_language: int = 1500, snippet_chars: int
     return fit(texts, languages) if texts else None
 
 
-def identify_language(documents: DataFrame, model: LanguageModel | None, floor: float = 0.5) -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel | None, over_chance: float = 1.1) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to documents with a ``text`` column.
 
     Whole texts are read, however long.  A null text, one without a letter and
     every text when there is no model get ``und`` with score 0.  ``rejected``
     marks those and every prediction whose calibrated score is below
-    ``floor``.  Columns of these names in the input are replaced; all others
+    ``over_chance`` times that of a guess among the learned languages, so a
+    readable text in two languages stays.  Columns of these names in the input are replaced; all others
     pass through.
     """
     kept = documents.drop("lang_pred", "score", "rejected")
     passed = kept.columns
+    floor = over_chance / len(model.languages) if model is not None and len(model.languages) > 1 else 0.0
     padded = F.when(F.col("text").rlike(r"\p{L}"), F.concat(F.lit(" "), "text", F.lit(" ")))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
