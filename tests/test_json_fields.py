@@ -41,3 +41,24 @@ def test_fields_map_and_catalog(spark):
     assert catalog["entityId"] == (2, 1, False)
     assert catalog["links"] == (1, 0, True)
     assert catalog["z"] == (1, 1, False)
+
+
+def test_repeated_keys_and_text_after_the_object(spark):
+    # Response bodies made up for the test.
+    bodies = {
+        '{"processStatusId":"1","processStatusId":"2"}': "2",
+        '{"processStatusId":"3","links":{"a":1,"a":2}}': "3",
+        ' {"processStatusId":4}\n': "4",
+        '{"processStatusId":"5"} trailing': None,
+        '{"processStatusId":"6"}}': None,
+        '{"processStatusId":"7"} {"b":1}': None,
+        "{'processStatusId':'8'}": None,
+        '{"processStatusId":true}': None,
+        '[{"processStatusId":"9"}]': None,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body STRING")
+    body = F.col("body")
+    rows = df.select("body", J.process_id(body).alias("id"), J.fields_map(body).alias("fields"), J.is_json_object(body).alias("object")).collect()
+    assert {r.body: r.id for r in rows} == bodies
+    assert rows[0].fields == {"processStatusId": "2"}
+    assert [r.object for r in rows] == [True, True, True, False, False, False, False, True, False]

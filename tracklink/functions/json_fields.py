@@ -13,37 +13,51 @@ from pyspark.sql import functions as F
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def parsed(body: Column) -> Column:
-    """The body as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(body)
+def _whole(body: Column, kind: str) -> Column:
+    """The body read as ``kind``, null unless it is one JSON value with nothing after it.
+
+    Spark stops reading at the end of the first value.  So the body is set
+    inside an object, whose last field is only reached if the body ends there.
+    """
+    framed = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(framed, f"body {kind}, end int", options)
+    return F.when(read["end"] == 1, read["body"])
+
+
+def _last_of_each_key(fields: Column) -> Column:
+    """A map without repeated keys; the last value of a key counts."""
+    keys = F.map_keys(fields)
+    last = F.filter(
+        F.map_entries(fields), lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), fields).otherwise(F.map_from_entries(last))
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the body parses as JSON and its top level is an object."""
-    return F.coalesce(F.schema_of_variant(parsed(body)).startswith("OBJECT"), F.lit(False))
+    """True when the whole body is one JSON object."""
+    return _whole(body, "map<string,string>").isNotNull()
 
 
 def fields_map(body: Column) -> Column:
     """``map<string,string>`` of the top-level keys of a JSON object body.
 
     Strings map to their text; numbers, booleans, arrays and objects to their
-    JSON text; JSON null to null.  Other bodies give an empty map.
+    JSON text; JSON null to null.  The last value of a repeated key counts.
+    Other bodies give an empty map.
     """
-    as_map = F.from_json(body, "map<string,string>")
-    empty = F.create_map().cast("map<string,string>")
-    return F.when(is_json_object(body), F.coalesce(as_map, empty)).otherwise(empty)
+    fields = _last_of_each_key(_whole(body, "map<string,string>"))
+    return F.coalesce(fields, F.create_map().cast("map<string,string>"))
 
 
 def typed_fields(body: Column) -> Column:
     """``map<string,variant>`` of the top-level keys, keeping each value's JSON type."""
-    return F.from_json(body, "map<string,variant>")
+    return _last_of_each_key(_whole(body, "map<string,variant>"))
 
 
 def field_type(body: Column, key: str) -> Column:
     """The variant type name of a top-level field, null when absent or not an object."""
-    return F.when(
-        is_json_object(body), F.schema_of_variant(typed_fields(body).getItem(key))
-    )
+    return F.schema_of_variant(_whole(body, f"struct<`{key}`: variant>")[key])
 
 
 def process_id(body: Column) -> Column:

@@ -22,7 +22,8 @@ from tracklink.operators import (
     statuses,
 )
 from tracklink.plans.context import DEFAULT_PROFILE, RunContext
-from tracklink.sources import manifests
+from tracklink.session import scratch_path
+from tracklink.sources import manifests, sinks
 
 
 def _ctx(spark, tables_dir, profile=DEFAULT_PROFILE) -> RunContext:
@@ -31,9 +32,12 @@ def _ctx(spark, tables_dir, profile=DEFAULT_PROFILE) -> RunContext:
 
 # Manifest files --------------------------------------------------------------
 
-def unparsed_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest rows whose reference has no usable order number, with the reason."""
-    return parcel_ops.unparsed_references(_ctx(spark, tables_dir).rows)
+def unparsed_references(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Manifest rows whose reference has no usable order number, with the reason; writes them to a quarantine table."""
+    rejected = parcel_ops.unparsed_references(_ctx(spark, tables_dir).rows)
+    path = quarantine or scratch_path(spark, "unparsed_references")
+    sinks.write_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def duplicate_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +236,7 @@ def status_key_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(ctx: RunContext) -> DataFrame:
-    return statuses.shipment_report(ctx.tables.status_responses, ctx.requests)
+    return statuses.shipment_report(ctx.tables.status_responses, ctx.assignments)
 
 
 def unknown_entity_statuses(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
@@ -266,7 +270,7 @@ def report_shops(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PR
     """Requests, polls and report rows per enabled shop."""
     ctx = _ctx(spark, tables_dir, profile)
     return metrics.report_shops(
-        ctx.shops, ctx.requests, polling.poll_status_list(ctx.tables.submission_acks), _report(ctx)
+        ctx.shops, ctx.assignments, polling.poll_status_list(ctx.tables.submission_acks), _report(ctx)
     )
 
 

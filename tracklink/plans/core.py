@@ -83,7 +83,7 @@ def shipment_report(
 ) -> DataFrame:
     """Successful status answers joined to the shipments; writes one report per shop."""
     ctx = RunContext(spark, tables_dir, profile)
-    report = statuses.shipment_report(ctx.tables.status_responses, ctx.requests)
+    report = statuses.shipment_report(ctx.tables.status_responses, ctx.assignments)
     staging = scratch_path(spark, "report_rows")
     sinks.write_reports(report, staging, report_dir or scratch_path(spark, "reports"), run_stamp)
     return spark.read.parquet(staging).select(*statuses.REPORT_COLUMNS)
