@@ -28,6 +28,16 @@ def _contraction(edges: DataFrame) -> DataFrame:
     return stored(step.join(hop, "into").select("node", F.col("next").alias("into")), "component-hops")
 
 
+def merge_neighbours(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One round of contraction: ``(node, into)``, and the links left between different merged nodes."""
+    into = _contraction(edges)
+    left = into.select(F.col("node").alias("a"), F.col("into").alias("_a"))
+    right = into.select(F.col("node").alias("b"), F.col("into").alias("_b"))
+    rest = edges.join(left, "a").join(right, "b").where("_a <> _b")
+    rest = rest.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
+    return into, stored(rest, "component-links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component_id)`` for every node of the link table ``(a, b)``.
 
@@ -42,15 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.where("a <> b")
     rounds = []
     while not edges.isEmpty():
-        into = _contraction(edges)
+        into, edges = merge_neighbours(edges)
         rounds.append(into)
-        left = into.select(F.col("node").alias("a"), F.col("into").alias("_a"))
-        right = into.select(F.col("node").alias("b"), F.col("into").alias("_b"))
-        edges = stored(
-            edges.join(left, "a").join(right, "b").where("_a <> _b")
-            .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct(),
-            "component-links",
-        )
 
     def follow(labels: DataFrame, into: DataFrame) -> DataFrame:
         into = into.select(F.col("node").alias("root"), F.col("into").alias("_next"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklink.llm.components import connected_components
+from tracklink.llm.components import connected_components, merge_neighbours
 from tracklink.llm.storage import stored
 from tracklink.llm.words import mix, sequence_hashes, text_slices, words_of
 
@@ -199,7 +199,9 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+    """The rows of ``pairs`` whose documents ``a`` and ``b`` have similar enough sets."""
+    columns = pairs.columns
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -208,13 +210,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 common = int((y[at] == x).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     a, b = F.octet_length("left"), F.octet_length("right")
     sized = pairs.join(right, "b").join(left, "a").where(100 * F.least(a, b) >= percent * F.greatest(a, b))
-    return sized.mapInArrow(check, "a long, b long")
+    return sized.mapInArrow(check, pairs.schema)
 
 
 def _link(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -224,9 +226,10 @@ def _link(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     others against them, unless the two are connected already.
     A pivot has then met all documents of its shingle and leaves it.  Four
     times as many pivots follow in each round, until no shingle joins
-    documents that are not connected.
+    documents that are not connected.  Each round merges connected groups by
+    one step; links between groups that are left wait for the next round.
     """
-    links, pivots, kept = None, 1, ["key", "doc_id", "n_shingles", "rest"]
+    links, between, pivots, kept = None, None, 1, ["key", "doc_id", "n_shingles", "rest"]
     index = stored(index.withColumn("group", F.col("doc_id")), "shingle-index")
     while True:
         spread = index.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
@@ -246,12 +249,15 @@ def _link(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = index.join(chosen, "key").where(
             (F.col("rank") > F.col("_rank")) & (F.col("group") != F.col("_group")) & enough
         )
-        found = stored(_verified(pairs.select(F.col("doc_id").alias("a"), "b").distinct(), sets, percent), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        pairs = pairs.select(F.col("doc_id").alias("a"), "b", "group", "_group").distinct()
+        found = stored(_verified(pairs, sets, percent), "similar-pairs")
+        links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
+        edges = found.select(F.col("group").alias("a"), F.col("_group").alias("b"))
+        merged, between = merge_neighbours(edges if between is None else edges.unionByName(between))
+        merged = merged.withColumnRenamed("node", "group")
         index = (
-            index.where(F.col("rank") > pivots).select(*kept).join(groups, "doc_id", "left")
-            .select(*kept, F.coalesce("component_id", "doc_id").alias("group"))
+            index.where(F.col("rank") > pivots).select(*kept, "group").join(merged, "group", "left")
+            .select(*kept, F.coalesce("into", "group").alias("group"))
         )
         pivots *= PIVOTS
 
