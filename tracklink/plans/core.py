@@ -86,7 +86,7 @@ def shipment_report(
     report = statuses.shipment_report(ctx.tables.status_responses, ctx.assignments)
     staging = scratch_path(spark, "report_rows")
     sinks.write_reports(report, staging, report_dir or scratch_path(spark, "reports"), run_stamp)
-    return spark.read.parquet(staging).select(*statuses.REPORT_COLUMNS)
+    return sinks.staged_report(report, staging)
 
 
 def unmatched_open_items(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:

@@ -70,4 +70,4 @@ def daily_shipping_run(
     sinks.write_poll_list(polling.poll_status_list(ctx.tables.submission_acks), out.poll_list)
     report = statuses.shipment_report(ctx.tables.status_responses, shipments)
     sinks.write_reports(report, out.report_rows, out.reports, run_stamp)
-    return spark.read.parquet(out.report_rows).select(*statuses.REPORT_COLUMNS)
+    return sinks.staged_report(report, out.report_rows)

@@ -63,6 +63,15 @@ def report_key_columns(report: DataFrame) -> dict[str, list[str]]:
     return {r["shop_key"]: sorted(keys.get(r["shop_key"], [])) for r in shops}
 
 
+def staged_report(report: DataFrame, staging: str) -> DataFrame:
+    """The rows of ``report`` that ``write_reports`` has staged.
+
+    The schema keeps a shop key such as 007 as text and lets a run without rows be read.
+    """
+    schema = report.select(*REPORT_COLUMNS).schema
+    return report.sparkSession.read.schema(schema).parquet(staging).select(*REPORT_COLUMNS)
+
+
 def write_reports(report: DataFrame, staging: str, path: str, run_stamp: str) -> list[str]:
     """One comma-separated report with a header per shop, in ``<path>/shop_key=S/run_stamp=T``.
 
@@ -73,8 +82,7 @@ def write_reports(report: DataFrame, staging: str, path: str, run_stamp: str) ->
     """
     report = report.select(*REPORT_COLUMNS)
     write_table(report, staging, ["shop_key"])
-    # The schema keeps a shop key such as 007 as text and lets a run without rows be read.
-    staged = report.sparkSession.read.schema(report.schema).parquet(staging)
+    staged = staged_report(report, staging)
     written = []
     for shop, keys in sorted(report_key_columns(staged).items()):
         cols = [
