@@ -5,10 +5,12 @@ distance: a pointer runs over a word sequence and each step writes the
 current word and moves on or stays, as a shared hash of step and word says,
 so two sequences that differ by an edit soon fall into step again.  Sampling a
 few written positions gives a locality-sensitive key, repeated until a share
-``recall`` of edited items meets its item.  Keys are computed for item-sized
-windows around every place where a document shares a run of words with an
-item; an item within the allowed distance always leaves one of its runs
-untouched.  The edit distance itself then decides.
+``recall`` of edited items of every length meets its item.  Keys are computed
+for item-sized windows around every place where a document shares a run of
+words with an item; an item within the allowed distance always leaves one of
+its runs untouched.  The edit distance itself then decides.  Items of lengths
+for which no affordable number of keys is enough are compared at all of these
+places, without keys.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tracklink.llm.words import mix, sequence_hashes, text_slices, words_of
 
 SAMPLED = 2
 MOST_REPEATS = 128
+TRIALS = 256
 ITEM_BYTES = 16 << 20
 _FILTER_BITS = 20
 
@@ -66,12 +69,16 @@ def edit_distance_within(item: np.ndarray, words: np.ndarray) -> int:
 
 @dataclass
 class ItemIndex:
-    """Benchmark items, their keys and the runs of words by which documents find them."""
+    """Benchmark items, their keys and the runs of words by which documents find them.
+
+    ``keyed`` marks the items whose edited copies their keys find often enough.
+    """
 
     ids: np.ndarray
     words: np.ndarray
     lengths: np.ndarray
     allowed: np.ndarray
+    keyed: np.ndarray
     keys: np.ndarray
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -106,24 +113,37 @@ def build_index(ids: list[int], texts: list[str], edit_rate: float, recall: floa
         present = np.zeros(1 << _FILTER_BITS, dtype=bool)
         present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         runs[size] = (hashes, np.array([e[1] for e in entries]), np.array([e[2] for e in entries]), present)
-    repeats = _repeats_for(words, lengths, allowed, recall)
-    return ItemIndex(np.array(numbers), words, lengths, allowed, walk_keys(words, lengths, repeats), runs)
-
-
-def _repeats_for(words: np.ndarray, lengths: np.ndarray, allowed: np.ndarray, recall: float) -> int:
-    """How many keys it takes until a share ``recall`` of items with all allowed edits meets its original."""
+    keyed, repeats = np.zeros(len(words), dtype=bool), 1
+    octaves = np.frexp(lengths)[1]
+    for octave in np.unique(octaves):
+        alike = np.flatnonzero(octaves == octave)
+        width = lengths[alike].max()
+        # Spread over the lengths of the octave, whatever the order of the items.
+        rows = alike[np.argsort(lengths[alike], kind="stable")][np.arange(TRIALS) * len(alike) // TRIALS]
+        needed = _repeats_for(words[rows, :width], lengths[rows], allowed[rows], recall)
+        if needed is not None:
+            keyed[alike], repeats = True, max(repeats, needed)
+    width = lengths[keyed].max(initial=1)
+    keys = walk_keys(words[:, :width], np.minimum(lengths, width), repeats)
+    return ItemIndex(np.array(numbers), words, lengths, allowed, keyed, keys, runs)
+
+
+def _repeats_for(words: np.ndarray, lengths: np.ndarray, allowed: np.ndarray, recall: float) -> int | None:
+    """How many keys it takes until a share ``recall`` of items with all allowed edits meets its original.
+
+    None if ``MOST_REPEATS`` keys are not enough.
+    """
     random = np.random.default_rng(11)
-    rows = np.resize(np.arange(len(words)), 256)
-    edited = np.zeros((len(rows), words.shape[1]), dtype=np.uint64)
-    for out, item in zip(edited, rows, strict=True):
+    edited = np.zeros_like(words)
+    for item, out in enumerate(edited):
         sequence = list(words[item, : lengths[item]])
         for _ in range(allowed[item]):
             at, kind = random.integers(len(sequence)), random.integers(3)
             sequence[at : at + (kind != 0)] = [] if kind == 1 else [random.integers(1, 1 << 62, dtype=np.uint64)]
         out[: lengths[item]] = (sequence + [np.uint64(0)] * int(lengths[item]))[: lengths[item]]
-    same = walk_keys(edited, lengths[rows], MOST_REPEATS) == walk_keys(words, lengths, MOST_REPEATS)[rows]
+    same = walk_keys(edited, lengths, MOST_REPEATS) == walk_keys(words, lengths, MOST_REPEATS)
     share = np.logical_or.accumulate(same, axis=1).mean(axis=0)
-    return int(np.argmax(share >= recall)) + 1 if share[-1] >= recall else MOST_REPEATS
+    return int(np.argmax(share >= recall)) + 1 if share[-1] >= recall else None
 
 
 def _leaks(index: ItemIndex, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -140,21 +160,27 @@ def _leaks(index: ItemIndex, hashes: np.ndarray, bounds: np.ndarray) -> Iterator
         inside = at + size <= bounds[document + 1]
         places.append(np.stack([document, items[entry], at - offsets[entry]], axis=1)[inside])
     places = np.unique(np.concatenate(places), axis=0)
-    width, repeats = index.words.shape[1], index.keys.shape[1]
+    width, repeats = index.lengths[index.keyed].max(initial=1), index.keys.shape[1]
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for first in range(0, len(places), 4096):
         document, item, start = places[first : first + 4096].T
-        lengths = index.lengths[item]
-        at = start[:, None] + np.arange(width)
-        valid = (at >= bounds[document][:, None]) & (at < bounds[document + 1][:, None]) & (np.arange(width) < lengths[:, None])
+        met = ~index.keyed[item]
+        keyed = np.flatnonzero(~met)
+        lengths, inside = index.lengths[item[keyed]], document[keyed]
+        at = start[keyed][:, None] + np.arange(width)
+        valid = (at >= bounds[inside][:, None]) & (at < bounds[inside + 1][:, None]) & (np.arange(width) < lengths[:, None])
         windows = np.where(valid, hashes[np.clip(at, 0, len(hashes) - 1)], np.uint64(0))
-        met = (walk_keys(windows, lengths, repeats) == index.keys[item]).any(axis=1)
+        met[keyed] = (walk_keys(windows, lengths, repeats) == index.keys[item[keyed]]).any(axis=1)
         for d, i, s in zip(document[met].tolist(), item[met].tolist(), start[met].tolist(), strict=True):
             slack = int(index.allowed[i])
             if best.get((d, i), (slack + 1,))[0] == 0:
                 continue
             low, high = max(s - slack, bounds[d]), min(s + int(index.lengths[i]) + slack, bounds[d + 1])
-            edits = edit_distance_within(index.words[i, : index.lengths[i]], hashes[low:high])
+            words = index.words[i, : index.lengths[i]]
+            # Every word of the item that is not there costs an edit.
+            if np.isin(words, hashes[low:high], invert=True).sum() > slack:
+                continue
+            edits = edit_distance_within(words, hashes[low:high])
             if edits <= slack:
                 best[d, i] = min(best.get((d, i), (edits, s)), (edits, s))
     for (d, i), (edits, s) in best.items():
