@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.llm.decontamination import find_leaks
+from tracklink.llm.divergence import source_divergence
 from tracklink.llm.embedding_dedup import near_duplicate_vectors
+from tracklink.llm.filter_audit import audit_filters
 from tracklink.llm.language_id import identify_language, train
 from tracklink.llm.line_dedup import remove_widespread_lines
 from tracklink.llm.ngram_join import similar_groups
 from tracklink.llm.packing import pack, tokenize
+from tracklink.llm.page_text import extract_pages
 from tracklink.llm.personal_data import personal_data_digests
 from tracklink.llm.secret_scan import secret_digests
 from tracklink.llm.substring_dedup import remove_repeated_passages
@@ -77,3 +80,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of each document repeats earlier passages, and a digest of the words that are left."""
     cleaned = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source is from that of its language's other sources, and by which terms."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of each of their orders."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
