@@ -22,7 +22,7 @@ from tracklink.llm.storage import stored
 from tracklink.llm.transducer import Transducer
 from tracklink.llm.words import mix, span_hashes, text_slices
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 BLOCK_CELLS = 1 << 18
 SCALE_STEPS = 3  # of a factor 1000 each: shares are parts of 10**9
 
