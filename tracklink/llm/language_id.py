@@ -9,14 +9,12 @@ A text is rejected when its best language is hardly likelier than a guess.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracklink.llm.words import text_slices
 
@@ -155,38 +153,38 @@ def train(labelled: DataFrame, rows_per_language: int = 1500, snippet_chars: int
     return fit(texts, languages) if texts else None
 
 
+def language(text: Column, model: LanguageModel | None, over_chance: float = 1.1) -> Column:
+    """``lang_pred``, ``score`` (0 to 1) and ``rejected`` of a text, as a struct.
+
+    Whole texts are read, however long, and nothing else goes to Python.  A
+    null text, one without a letter and every text when there is no model get
+    ``und`` with score 0.  ``rejected`` marks those and every prediction whose
+    calibrated score is below ``over_chance`` times that of a guess among the
+    learned languages, so a readable text in two languages stays.
+    """
+    languages = model.languages if model is not None else []
+    floor = over_chance / len(languages) if len(languages) > 1 else 0.0
+
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def predict(padded: pa.Array) -> pa.Array:
+        known = np.asarray(padded.is_valid())
+        best, score = np.full(len(padded), len(languages)), np.zeros(len(padded))
+        if model is not None and known.any():
+            scores = np.concatenate([model.scores(piece.data, piece.offsets) for piece in text_slices(padded.drop_null())])
+            best[known], score[known] = scores.argmax(axis=1), scores.max(axis=1)
+        names = pa.array([*languages, UNKNOWN]).take(pa.array(best))
+        return pa.StructArray.from_arrays(
+            [names, pa.array(score), pa.array(~known | (score < floor))], ["lang_pred", "score", "rejected"]
+        )
+
+    return predict(F.when(text.rlike(r"\p{L}"), F.concat(F.lit(" "), text, F.lit(" "))))
+
+
 def identify_language(documents: DataFrame, model: LanguageModel | None, over_chance: float = 1.1) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to documents with a ``text`` column.
-
-    Whole texts are read, however long.  A null text, one without a letter and
-    every text when there is no model get ``und`` with score 0.  ``rejected``
-    marks those and every prediction whose calibrated score is below
-    ``over_chance`` times that of a guess among the learned languages, so a
-    readable text in two languages stays.  Columns of these names in the input are replaced; all others
-    pass through.
+    """Documents with the fields of ``language`` for their ``text``.
+
+    Columns of these names in the input are replaced; all others pass through.
     """
     kept = documents.drop("lang_pred", "score", "rejected")
-    passed = kept.columns
-    floor = over_chance / len(model.languages) if model is not None and len(model.languages) > 1 else 0.0
-    padded = F.when(F.col("text").rlike(r"\p{L}"), F.concat(F.lit(" "), "text", F.lit(" ")))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch["_padded"]
-            known = np.asarray(text.is_valid())
-            best = np.full(len(text), len(model.languages) if model else 0)
-            score = np.zeros(len(text))
-            if model is not None and known.any():
-                parts = [model.scores(piece.data, piece.offsets) for piece in text_slices(text.drop_null())]
-                scores = np.concatenate(parts)
-                best[known], score[known] = scores.argmax(axis=1), scores.max(axis=1)
-            names = pa.array([*(model.languages if model else []), UNKNOWN])
-            columns = [batch[name] for name in passed]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, names.take(pa.array(best)), pa.array(score), pa.array(~known | (score < floor))],
-                [*passed, "lang_pred", "score", "rejected"],
-            )
-
-    added = [("lang_pred", T.StringType()), ("score", T.DoubleType()), ("rejected", T.BooleanType())]
-    schema = T.StructType([*kept.schema.fields, *(T.StructField(*column) for column in added)])
-    return kept.withColumn("_padded", padded).mapInArrow(predict, schema)
+    columns = [F.col(f"`{name}`") for name in kept.columns]
+    return kept.select(*columns, language(F.col("text"), model, over_chance).alias("_language")).select(*columns, "_language.*")

@@ -31,6 +31,7 @@ from tracklink.llm.words import mix, sequence_hashes, text_slices, words_of
 
 SHINGLE = 5
 PIVOTS = 4
+SLICE_SHINGLES = 1 << 18
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -84,30 +85,36 @@ def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, held = [], 0
             for _, hashes in shingle_sets(batch["text"], size):
                 if len(hashes):
                     length = _missing(len(hashes), percent) + _matches_asked(len(hashes), percent)
-                    found.append((_set_hash(hashes, 1), hashes[:length]))
-            if not found:
-                continue
-            sizes = np.array([len(h) for _, h in found])
-            sets = np.repeat(np.array([s for s, _ in found], dtype=np.int64), sizes)
-            keys = np.concatenate([h for _, h in found]).view(np.int64)
-            order = np.argsort(keys, kind="stable")
-            shared, first = _shared(keys[order], sets[order])
-            rows = np.zeros(len(keys), dtype=bool)
-            rows[order] = shared
-            local = np.add.reduceat(rows, np.cumsum(sizes) - sizes, dtype=np.int64)
-            told = keys[order][first & shared]
-            own = np.array([s for s, _ in found], dtype=np.int64)
-            key = np.concatenate([keys[~rows], told, own])
-            yield pa.RecordBatch.from_pydict({
-                "key": key,
-                "set": np.concatenate([sets[~rows], np.zeros(len(told), np.int64), own]),
-                "shared": np.concatenate([np.zeros(len(key) - len(own), np.int32), local.astype(np.int32)]),
-                "total": np.concatenate([np.zeros(len(key) - len(own), np.int32), sizes.astype(np.int32)]),
-            })
+                    found.append((_set_hash(hashes, 1), hashes[:length].copy()))
+                    held += len(found[-1][1])
+                if held >= SLICE_SHINGLES:
+                    yield combined(found)
+                    found, held = [], 0
+            if found:
+                yield combined(found)
+
+    def combined(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        sizes = np.array([len(h) for _, h in found])
+        own = np.array([s for s, _ in found], dtype=np.int64)
+        sets = np.repeat(own, sizes)
+        keys = np.concatenate([h for _, h in found]).view(np.int64)
+        order = np.argsort(keys, kind="stable")
+        shared, first = _shared(keys[order], sets[order])
+        rows = np.zeros(len(keys), dtype=bool)
+        rows[order] = shared
+        local = np.add.reduceat(rows, np.cumsum(sizes) - sizes, dtype=np.int64)
+        told = keys[order][first & shared]
+        key = np.concatenate([keys[~rows], told, own])
+        return pa.RecordBatch.from_pydict({
+            "key": key,
+            "set": np.concatenate([sets[~rows], np.zeros(len(told), np.int64), own]),
+            "shared": np.concatenate([np.zeros(len(key) - len(own), np.int32), local.astype(np.int32)]),
+            "total": np.concatenate([np.zeros(len(key) - len(own), np.int32), sizes.astype(np.int32)]),
+        })
 
     return documents.mapInArrow(emit, "key long, set long, shared int, total int")
 
