@@ -156,3 +156,39 @@ def test_odd_pages(spark):
         (1, ""), (2, ""), (3, "no markup at all"), (3, "no markup at all"), (4, ""), (5, long[3:].strip())
     ]
     assert all(r["n_chars"] == len(r["text"]) for r in found) and len(found) == len(rows)
+
+
+def test_token_ids_of_long_white_space():
+    import os
+
+    from tokenizers import Tokenizer
+
+    from tracklink.llm.packing import _token_ids
+
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_000_000):
+        assert _token_ids(folder, text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_one_long_benchmark_item_among_short_ones():
+    import time
+
+    import numpy as np
+
+    from tracklink.llm.decontamination import _leaks, build_index
+    from tracklink.llm.words import text_slices, words_of
+
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) for n in [20] * 1000 + [5000]]
+    start = time.time()
+    index = build_index(list(range(len(texts))), texts, 0.2, 0.99, 5)
+    assert time.time() - start < 10
+    words = texts[-1].split()
+    words[100:3000:7] = ["edited"] * len(words[100:3000:7])
+    import pyarrow as pa
+
+    piece = next(text_slices(pa.array([f"before {' '.join(words)} {texts[5]}"])))
+    found = words_of(piece, lower=True)
+    assert {(item, edits) for _, item, _, edits in _leaks(index, found.hashes, found.bounds)} == {(1000, len(words[100:3000:7])), (5, 0)}
+    assert len(np.unique(index.octaves)) == 2

@@ -9,8 +9,9 @@ few written positions gives a locality-sensitive key, repeated until a share
 for item-sized windows around every place where a document shares a run of
 words with an item; an item within the allowed distance always leaves one of
 its runs untouched.  The edit distance itself then decides.  Items of lengths
-for which no affordable number of keys is enough are compared at all of these
-places, without keys.
+for which no affordable number of keys is enough, and very long ones, are
+compared at all of these places, without keys.  Lengths are handled in classes
+of one power of two each, so a long item costs the short ones nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tracklink.llm.words import mix, sequence_hashes, text_slices, words_of
 SAMPLED = 2
 MOST_REPEATS = 128
 TRIALS = 256
+LONGEST_KEYED = 512
 ITEM_BYTES = 16 << 20
 _FILTER_BITS = 20
 
@@ -41,8 +43,9 @@ def walk_keys(rows: np.ndarray, lengths: np.ndarray, repeats: int) -> np.ndarray
     """
     count, width = len(rows), rows.shape[1]
     random = np.random.default_rng(7)
-    salts = random.integers(1, 1 << 63, (2 * width, repeats), dtype=np.uint64)
+    # Places first: then the salts of a narrower array are the first ones of a wider array.
     places = np.sort(random.random((SAMPLED, repeats)), axis=0)
+    salts = random.integers(1, 1 << 63, (2 * width, repeats), dtype=np.uint64)
     wanted = (places[:, None, :] * 2 * lengths[None, :, None]).astype(np.int64)
     keys = np.zeros((count, repeats), dtype=np.uint64)
     at = np.zeros((count, repeats), dtype=np.int64)
@@ -71,13 +74,15 @@ def edit_distance_within(item: np.ndarray, words: np.ndarray) -> int:
 class ItemIndex:
     """Benchmark items, their keys and the runs of words by which documents find them.
 
-    ``keyed`` marks the items whose edited copies their keys find often enough.
+    ``keyed`` marks the items whose edited copies their keys find often enough,
+    and ``octaves`` gives the class of each item's length.
     """
 
     ids: np.ndarray
-    words: np.ndarray
+    words: list[np.ndarray]
     lengths: np.ndarray
     allowed: np.ndarray
+    octaves: np.ndarray
     keyed: np.ndarray
     keys: np.ndarray
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -95,9 +100,6 @@ def build_index(ids: list[int], texts: list[str], edit_rate: float, recall: floa
     if not sequences:
         return None
     lengths = np.array([len(s) for s in sequences])
-    words = np.zeros((len(sequences), lengths.max()), dtype=np.uint64)
-    for row, sequence in zip(words, sequences, strict=True):
-        row[: len(sequence)] = sequence
     allowed = np.floor(lengths * edit_rate + 1e-9).astype(np.int64)
     found: dict[int, list[tuple[int, int, int]]] = {}
     for item, sequence in enumerate(sequences):
@@ -113,19 +115,28 @@ def build_index(ids: list[int], texts: list[str], edit_rate: float, recall: floa
         present = np.zeros(1 << _FILTER_BITS, dtype=bool)
         present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         runs[size] = (hashes, np.array([e[1] for e in entries]), np.array([e[2] for e in entries]), present)
-    keyed, repeats = np.zeros(len(words), dtype=bool), 1
-    octaves = np.frexp(lengths)[1]
-    for octave in np.unique(octaves):
+    keyed, repeats = np.zeros(len(sequences), dtype=bool), 1
+    octaves = np.where(lengths <= LONGEST_KEYED, np.frexp(lengths)[1], 0)
+    for octave in np.unique(octaves[octaves > 0]):
         alike = np.flatnonzero(octaves == octave)
-        width = lengths[alike].max()
         # Spread over the lengths of the octave, whatever the order of the items.
         rows = alike[np.argsort(lengths[alike], kind="stable")][np.arange(TRIALS) * len(alike) // TRIALS]
-        needed = _repeats_for(words[rows, :width], lengths[rows], allowed[rows], recall)
+        needed = _repeats_for(_padded([sequences[k] for k in rows]), lengths[rows], allowed[rows], recall)
         if needed is not None:
             keyed[alike], repeats = True, max(repeats, needed)
-    width = lengths[keyed].max(initial=1)
-    keys = walk_keys(words[:, :width], np.minimum(lengths, width), repeats)
-    return ItemIndex(np.array(numbers), words, lengths, allowed, keyed, keys, runs)
+    keys = np.zeros((len(sequences), repeats), dtype=np.uint64)
+    for octave in np.unique(octaves[keyed]):
+        alike = np.flatnonzero(octaves == octave)
+        keys[alike] = walk_keys(_padded([sequences[k] for k in alike]), lengths[alike], repeats)
+    return ItemIndex(np.array(numbers), sequences, lengths, allowed, octaves, keyed, keys, runs)
+
+
+def _padded(sequences: list[np.ndarray]) -> np.ndarray:
+    """Word sequences as rows of one width, filled up with zeros."""
+    words = np.zeros((len(sequences), max(map(len, sequences))), dtype=np.uint64)
+    for row, sequence in zip(words, sequences, strict=True):
+        row[: len(sequence)] = sequence
+    return words
 
 
 def _repeats_for(words: np.ndarray, lengths: np.ndarray, allowed: np.ndarray, recall: float) -> int | None:
@@ -160,23 +171,26 @@ def _leaks(index: ItemIndex, hashes: np.ndarray, bounds: np.ndarray) -> Iterator
         inside = at + size <= bounds[document + 1]
         places.append(np.stack([document, items[entry], at - offsets[entry]], axis=1)[inside])
     places = np.unique(np.concatenate(places), axis=0)
-    width, repeats = index.lengths[index.keyed].max(initial=1), index.keys.shape[1]
+    repeats = index.keys.shape[1]
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for first in range(0, len(places), 4096):
         document, item, start = places[first : first + 4096].T
         met = ~index.keyed[item]
-        keyed = np.flatnonzero(~met)
-        lengths, inside = index.lengths[item[keyed]], document[keyed]
-        at = start[keyed][:, None] + np.arange(width)
-        valid = (at >= bounds[inside][:, None]) & (at < bounds[inside + 1][:, None]) & (np.arange(width) < lengths[:, None])
-        windows = np.where(valid, hashes[np.clip(at, 0, len(hashes) - 1)], np.uint64(0))
-        met[keyed] = (walk_keys(windows, lengths, repeats) == index.keys[item[keyed]]).any(axis=1)
+        octaves = np.where(met, 0, index.octaves[item])
+        for octave in np.unique(octaves[~met]):
+            keyed = np.flatnonzero(octaves == octave)
+            lengths, inside = index.lengths[item[keyed]], document[keyed]
+            width = np.arange(lengths.max())
+            at = start[keyed][:, None] + width
+            valid = (at >= bounds[inside][:, None]) & (at < bounds[inside + 1][:, None]) & (width < lengths[:, None])
+            windows = np.where(valid, hashes[np.clip(at, 0, len(hashes) - 1)], np.uint64(0))
+            met[keyed] = (walk_keys(windows, lengths, repeats) == index.keys[item[keyed]]).any(axis=1)
         for d, i, s in zip(document[met].tolist(), item[met].tolist(), start[met].tolist(), strict=True):
             slack = int(index.allowed[i])
             if best.get((d, i), (slack + 1,))[0] == 0:
                 continue
             low, high = max(s - slack, bounds[d]), min(s + int(index.lengths[i]) + slack, bounds[d + 1])
-            words = index.words[i, : index.lengths[i]]
+            words = index.words[i]
             # Every word of the item that is not there costs an edit.
             if np.isin(words, hashes[low:high], invert=True).sum() > slack:
                 continue

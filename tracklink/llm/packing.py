@@ -24,11 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tracklink.llm.storage import stored
 
 END_OF_DOCUMENT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 #: The public split pattern of this vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,6 +43,23 @@ def _encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+@cache
+def _patient_encoder(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+
+
+def _token_ids(folder: str, text: str) -> np.ndarray:
+    """The ids of a text.
+
+    The fast encoder gives up on white space of about a million characters in
+    a row; the other one, about five times slower, has no such limit.
+    """
+    try:
+        return _encoder(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoder(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def tokenize(documents: DataFrame, capacity: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut documents into pieces of at most ``capacity`` tokens.
 
@@ -52,13 +71,13 @@ def tokenize(documents: DataFrame, capacity: int = 1024, tokenizer_dir: str | No
     ``tokenizer_dir`` defaults to ``TOKENIZER_DIR`` on the executors.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch[first : first + 256]
                 rows: dict[str, list] = {name: [] for name in schema.names}
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
-                    ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT)
+                    ids = np.append(_token_ids(folder, text.as_py() or ""), END_OF_DOCUMENT)
                     ids = ids.astype("<u4")
                     edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
