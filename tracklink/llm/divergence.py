@@ -15,15 +15,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklink.llm.storage import stored
 from tracklink.llm.transducer import Transducer
-from tracklink.llm.words import mix, span_hashes, text_slices
+from tracklink.llm.words import TextSlice, mix, span_hashes, text_slices
 
 SLICE_BYTES = 2 << 20
 BLOCK_CELLS = 1 << 18
+_DEALT = pa.schema({"lang": pa.string(), "block": pa.int32(), "source": pa.string(), "n": pa.binary(), "term": pa.string()})
+_COUNTS = pa.schema(
+    {"lang": pa.string(), "block": pa.int32(), "source": pa.string(), "counts": pa.binary(), "terms": pa.list_(pa.string())}
+)
 SCALE_STEPS = 3  # of a factor 1000 each: shares are parts of 10**9
 
 _FOLDED = np.zeros(256, dtype=np.uint8)
@@ -39,43 +44,96 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places]))
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts, each term of each source with its documents and occurrences."""
+class _Uses:
+    """The distinct terms of each group of documents in a slice, with their documents and occurrences."""
+
+    def __init__(self, piece: TextSlice, group: np.ndarray):
+        data = _FOLDED[piece.data]
+        edges = np.diff(np.concatenate([[False], data > 0, [False]]).astype(np.int8))
+        starts, ends = np.flatnonzero(edges[:-1] == 1), np.flatnonzero(edges[1:] == -1) + 1
+        # A term never crosses from one document into the next.
+        cuts = piece.offsets[1:-1]
+        cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
+        cuts = cuts[(data[cuts] > 0) & (data[cuts - 1] > 0)]
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+        document = np.searchsorted(piece.offsets, starts, side="right") - 1
+        groups, hashes = group[piece.first + document], span_hashes(data, starts, ends)
+        keys = mix(hashes ^ mix(groups.astype(np.uint64) + np.uint64(1)))
+        order = np.argsort(keys, kind="stable")
+        keys, document = keys[order], document[order]
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = keys[1:] != keys[:-1]
+        at = np.flatnonzero(new)
+        new[1:] |= document[1:] != document[:-1]
+        self.documents = np.add.reduceat(new, at, dtype=np.int64) if len(at) else at
+        self.n = np.diff(np.append(at, len(keys)))
+        one = order[at]
+        self.data, self.starts, self.ends, self.groups, self.hashes = data, starts[one], ends[one], groups[one], hashes[one]
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of texts, in how many documents of each language a term occurs."""
     for batch in batches:
-        langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-        group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+        langs = batch["lang"].dictionary_encode()
         for piece in text_slices(batch["text"], SLICE_BYTES):
-            data = _FOLDED[piece.data]
-            edges = np.diff(np.concatenate([[False], data > 0, [False]]).astype(np.int8))
-            starts, ends = np.flatnonzero(edges[:-1] == 1), np.flatnonzero(edges[1:] == -1) + 1
-            # A term never crosses from one document into the next.
-            cuts = piece.offsets[1:-1]
-            cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
-            cuts = cuts[(data[cuts] > 0) & (data[cuts - 1] > 0)]
-            starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-            if not len(starts):
-                continue
-            document = np.searchsorted(piece.offsets, starts, side="right") - 1
-            groups = group[piece.first + document]
-            keys = mix(span_hashes(data, starts, ends) ^ mix(groups.astype(np.uint64) + np.uint64(1)))
-            order = np.argsort(keys, kind="stable")
-            keys, document = keys[order], document[order]
-            new = np.concatenate([[True], keys[1:] != keys[:-1]])
-            at = np.flatnonzero(new)
-            new[1:] |= document[1:] != document[:-1]
-            one = order[at]
+            uses = _Uses(piece, langs.indices.to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [
-                    langs.dictionary.take(pa.array(groups[one] // len(sources.dictionary))),
-                    sources.dictionary.take(pa.array(groups[one] % len(sources.dictionary))),
-                    _strings(data, starts[one], ends[one]),
-                    pa.array(np.add.reduceat(new, at, dtype=np.int64)),
-                    pa.array(np.diff(np.append(at, len(keys)))),
-                ],
-                ["lang", "source", "term", "docs", "n"],
+                [langs.dictionary.take(pa.array(uses.groups)), _strings(uses.data, uses.starts, uses.ends), pa.array(uses.documents)],
+                ["lang", "term", "docs"],
             )
 
 
+def _block(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    return (hashes % np.uint64(blocks)).astype(np.int32)
+
+
+def _dealt_terms(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Kept terms with their blocks, in the columns of ``_dealt_uses``."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.zeros(batch.num_rows, dtype=np.int32)
+            for piece in text_slices(batch["term"]):
+                block[piece.first :][: len(piece)] = _block(span_hashes(piece.data, piece.offsets[:-1], piece.offsets[1:]), blocks)
+            nothing = [pa.nulls(batch.num_rows, kind) for kind in (pa.string(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(block), *nothing, batch["term"]], list(_DEALT.names))
+
+    return deal
+
+
+def _dealt_uses(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The terms of texts by language, block and source: joined by spaces, with their occurrences beside them.
+
+    A frequent term costs a slice one entry per source, so no block is much larger than another.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+            width = len(sources.dictionary)
+            group = langs.indices.to_numpy().astype(np.int64) * width + sources.indices.to_numpy()
+            for piece in text_slices(batch["text"], SLICE_BYTES):
+                uses = _Uses(piece, group)
+                if not len(uses.n):
+                    continue
+                place = uses.groups * blocks + _block(uses.hashes, blocks)
+                order = np.argsort(place, kind="stable")
+                place = place[order]
+                first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+                texts = _strings(uses.data, uses.starts[order], uses.ends[order])
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), texts), " ")
+                n = uses.n[order].astype("<i4")
+                counts = [part.tobytes() for part in np.split(n, first[1:])]
+                groups = place[first] // blocks
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        langs.dictionary.take(pa.array(groups // width)), pa.array((place[first] % blocks).astype(np.int32)),
+                        sources.dictionary.take(pa.array(groups % width)), pa.array(counts, pa.binary()), joined,
+                    ],
+                    list(_DEALT.names),
+                )
+
+    return deal
+
+
 def _recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of sorted kept terms, each followed by the terms of the texts, to counts per source.
 
@@ -85,17 +143,15 @@ def _recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block, kept, transducer, counts = None, [], None, {}
 
     def finished() -> Iterator[pa.RecordBatch]:
-        if transducer is not None:
+        if kept:
             rows = [(*block, None, None, [term.decode() for term in kept])]
             rows += [(*block, source, vector.tobytes(), None) for source, vector in counts.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema=schema)
+            yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row, strict=True)) for row in rows], schema=_COUNTS)
 
-    schema = pa.schema(
-        {"lang": pa.string(), "block": pa.int32(), "source": pa.string(), "counts": pa.binary(), "terms": pa.list_(pa.string())}
-    )
     for batch in batches:
         langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-        key = np.stack([langs.indices.to_numpy(), batch["block"].to_numpy(), np.asarray(batch["text_term"])], axis=1)
+        of_text = np.asarray(batch["source"].is_valid())
+        key = np.stack([langs.indices.to_numpy(), batch["block"].to_numpy(), of_text], axis=1)
         cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
         for first, last in zip([0, *cuts], [*cuts, len(key)], strict=True):
             if first == last:
@@ -104,20 +160,26 @@ def _recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if here != block:
                 yield from finished()
                 block, kept, transducer, counts = here, [], None, {}
-            terms = batch["term"][first:last].cast(pa.binary())
-            if not key[first, 2]:
-                kept += terms.to_pylist()
+            if not of_text[first]:
+                kept += batch["term"][first:last].cast(pa.binary()).to_pylist()
                 continue
             if transducer is None:
                 transducer = Transducer(kept)
-            offsets = np.frombuffer(terms.buffers()[1], np.int32)[terms.offset : terms.offset + len(terms) + 1]
-            ordinals = transducer.ordinals(np.frombuffer(terms.buffers()[2], np.uint8), offsets[:-1], offsets[1:])
-            rows = np.flatnonzero(ordinals >= 0)
-            source, n = sources.indices.to_numpy()[first:last][rows], batch["n"].to_numpy()[first:last][rows]
-            for code in np.unique(source):
-                mine = source == code
-                vector = counts.setdefault(sources.dictionary[int(code)].as_py(), np.zeros(len(kept), dtype=np.int64))
-                np.add.at(vector, ordinals[rows[mine]], n[mine])
+            source = sources.indices[first:last].to_numpy()
+            n = np.frombuffer(b"".join(batch["n"][first:last].to_pylist()), "<i4")
+            at = 0
+            for piece in text_slices(batch["term"][first:last]):
+                gaps = np.flatnonzero(piece.data == 32)
+                starts = np.union1d(gaps + 1, piece.offsets[:-1])
+                ends = np.union1d(gaps, piece.offsets[1:])
+                row = piece.first + np.searchsorted(piece.offsets, starts, side="right") - 1
+                ordinals, uses = transducer.ordinals(piece.data, starts, ends), n[at : at + len(starts)]
+                at += len(starts)
+                for code in np.unique(source[row]):
+                    mine = (source[row] == code) & (ordinals >= 0)
+                    name = sources.dictionary[int(code)].as_py()
+                    vector = counts.setdefault(name, np.zeros(len(kept), dtype=np.int64))
+                    np.add.at(vector, ordinals[mine], uses[mine])
     yield from finished()
 
 
@@ -181,8 +243,8 @@ def source_divergence(documents: DataFrame, min_documents: int = 3, top: int = 2
     Repeated rows count as documents of their own; an empty table gives no rows.
     """
     texts = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    tallies = stored(texts.mapInArrow(_tally, "lang string, source string, term string, docs long, n long"), "term-tallies")
-    vocabulary = tallies.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
+    occurring = texts.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, docs long")
+    vocabulary = occurring.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
     vocabulary = stored(vocabulary.select("lang", "term"), "kept-terms")
     kept = {row["lang"]: row["count"] for row in vocabulary.groupBy("lang").count().collect()}
     # The sources of a language fit anywhere: the result has a row for every two of them.
@@ -193,12 +255,12 @@ def source_divergence(documents: DataFrame, min_documents: int = 3, top: int = 2
     widest = max(map(len, groups.values()), default=1)
     blocks = 1 + max(kept.values(), default=0) * max(widest, 16) // BLOCK_CELLS
 
-    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block")
-    terms = vocabulary.select("lang", block, F.lit(False).alias("text_term"), "term", F.lit("").alias("source"), F.lit(0).cast("long").alias("n"))
-    used = tallies.select("lang", block, F.lit(True).alias("text_term"), "term", "source", "n")
-    order = ["lang", "block", "text_term", F.when(~F.col("text_term"), F.col("term"))]
+    columns = "lang string, block int, source string, n binary, term string"
+    dealt = vocabulary.mapInArrow(_dealt_terms(blocks), columns).unionByName(texts.mapInArrow(_dealt_uses(blocks), columns))
     slots = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = terms.unionByName(used).repartition(slots, "lang", "block").sortWithinPartitions(*order)
+    # Kept terms have no source, so they come first, in byte order.
+    order = ["lang", "block", F.col("source").isNotNull(), F.when(F.col("source").isNull(), F.col("term"))]
+    dealt = dealt.repartition(slots, "lang", "block").sortWithinPartitions(*order)
     counts = stored(
         dealt.mapInArrow(_recount, "lang string, block int, source string, counts binary, terms array<string>"), "term-counts"
     )

@@ -20,6 +20,7 @@ from tracklink.llm.packing import pack, tokenize
 from tracklink.llm.page_text import extract_pages
 from tracklink.llm.personal_data import personal_data_digests
 from tracklink.llm.secret_scan import secret_digests
+from tracklink.llm.storage import in_small_batches
 from tracklink.llm.substring_dedup import remove_repeated_passages
 
 
@@ -84,12 +85,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the word use of each source is from that of its language's other sources, and by which terms."""
-    return source_divergence(_table(spark, tables_dir, "documents"))
+    return source_divergence(in_small_batches(_table(spark, tables_dir, "documents")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
-    return extract_pages(_table(spark, tables_dir, "pages"))
+    return extract_pages(in_small_batches(_table(spark, tables_dir, "pages")))
 
 
 def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:

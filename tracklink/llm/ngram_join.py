@@ -84,8 +84,8 @@ def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
     shingle is sent once per slice, not once per document.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            found, held = [], 0
             for _, hashes in shingle_sets(batch["text"], size):
                 if len(hashes):
                     length = _missing(len(hashes), percent) + _matches_asked(len(hashes), percent)
@@ -94,8 +94,8 @@ def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 if held >= SLICE_SHINGLES:
                     yield combined(found)
                     found, held = [], 0
-            if found:
-                yield combined(found)
+        if found:
+            yield combined(found)
 
     def combined(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         sizes = np.array([len(h) for _, h in found])
