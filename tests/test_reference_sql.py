@@ -6,15 +6,16 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tracklink.plans import checks, core, ledgers
+from tracklink.plans import checks, core, followup, ledgers
 from tracklink.plans import reference_sql as R
+from tracklink.plans.followup_sql import FOLLOWUP_SQL
 
 TABLES = (
     "shop_settings", "run_profiles", "order_headers", "order_items", "manifest_lines",
-    "submission_acks", "status_responses",
+    "submission_acks", "status_responses", "resend_acks",
 )
 
-JOB_MODULES = (core, checks, ledgers)
+JOB_MODULES = (core, checks, followup, ledgers)
 
 
 def _job(name):
@@ -24,7 +25,7 @@ def _job(name):
     raise LookupError(name)
 
 
-CASES = sorted(R.JOB_SQL.items())
+CASES = sorted({**R.JOB_SQL, **FOLLOWUP_SQL}.items())
 
 
 def _norm(v):

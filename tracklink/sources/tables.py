@@ -12,6 +12,7 @@ TABLE_NAMES = (
     "manifest_lines",
     "submission_acks",
     "status_responses",
+    "resend_acks",
 )
 
 
