@@ -23,6 +23,7 @@ BITS = 14
 BUCKETS = 1 << BITS
 DIMENSIONS = 16
 _GRAMS = (3, 4)
+SLICE_BYTES = 1 << 17
 
 _LETTERS = np.full(256, 32, dtype=np.uint32)
 _LETTERS[97:123] = np.arange(97, 123)
@@ -170,7 +171,7 @@ def language(text: Column, model: LanguageModel | None, over_chance: float = 1.1
         known = np.asarray(padded.is_valid())
         best, score = np.full(len(padded), len(languages)), np.zeros(len(padded))
         if model is not None and known.any():
-            scores = np.concatenate([model.scores(piece.data, piece.offsets) for piece in text_slices(padded.drop_null())])
+            scores = np.concatenate([model.scores(piece.data, piece.offsets) for piece in text_slices(padded.drop_null(), SLICE_BYTES)])
             best[known], score[known] = scores.argmax(axis=1), scores.max(axis=1)
         names = pa.array([*languages, UNKNOWN]).take(pa.array(best))
         return pa.StructArray.from_arrays(

@@ -31,12 +31,13 @@ from tracklink.llm.words import mix, sequence_hashes, text_slices, words_of
 
 SHINGLE = 5
 PIVOTS = 4
+SLICE_BYTES = 1 << 17
 SLICE_SHINGLES = 1 << 18
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingle hashes of every text of a batch."""
-    for piece in text_slices(column):
+    for piece in text_slices(column, SLICE_BYTES):
         words = words_of(piece, lower=True)
         grams = sequence_hashes(words.hashes, size)
         for k in range(len(piece)):
