@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklink.operators import matching, recovery, rescue, statuses, timeline
+from tracklink.operators import confirmations, matching, recovery, rescue, statuses, survival, timeline
 from tracklink.plans.context import DEFAULT_PROFILE, RunContext
 from tracklink.plans.core import store_shipments
 from tracklink.session import scratch_path
@@ -72,6 +72,25 @@ def shipment_timeline(spark: SparkSession, tables_dir: str, profile: str = DEFAU
     )
 
 
+def confirmation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether accepted confirmations carry the tracking number of a parcel of the item's order."""
+    ctx = RunContext(spark, tables_dir)
+    return confirmations.confirmation_audit(all_confirmations(ctx), ctx.tables.order_items, ctx.rows)
+
+
+def parcel_known_at_send(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parcel the carrier had last listed for an item's order when each confirmation was sent."""
+    ctx = RunContext(spark, tables_dir)
+    return confirmations.parcel_known_at_send(all_confirmations(ctx), ctx.tables.order_items, ctx.parcels, ctx.arrivals)
+
+
+def shipping_survival(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
+    """Per shop, the share of items shipped within so many days, items still waiting included."""
+    ctx = RunContext(spark, tables_dir, profile)
+    backlog = matching.unmatched_open_items(ctx.open_items, ctx.assignments)
+    return survival.shipping_survival(ctx.assignments, backlog, ctx.arrivals)
+
+
 def overdue_answers_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Accepted confirmations without a final answer in time, from the stored answers read as streams."""
     work = work_dir or scratch_path(spark, "overdue")

@@ -3,7 +3,17 @@
 The tables are views under their names, as for the other jobs.
 """
 
-from tracklink.plans.reference_sql import _ARRIVALS, _ASSIGNMENTS, _LATEST, _NULL_TOKENS_SQL, _PROCESS_IDS, _SUCCESS, _text_field
+from tracklink.plans.reference_sql import (
+    _ARRIVALS,
+    _ASSIGNMENTS,
+    _LATEST,
+    _NULL_TOKENS_SQL,
+    _PARCELS,
+    _PROCESS_IDS,
+    _SUCCESS,
+    UNMATCHED_OPEN_ITEMS_SQL,
+    _text_field,
+)
 
 _ALL_IDS = _PROCESS_IDS.replace(
     "FROM submission_acks", "FROM (SELECT * FROM submission_acks UNION ALL BY NAME SELECT * FROM resend_acks)"
@@ -117,9 +127,71 @@ FROM poll_ids p LEFT JOIN finals f
 WHERE (f.settled_at IS NULL OR f.settled_at > p.first_sent_at + INTERVAL 4 HOUR)
   AND (SELECT max(polled_at) FROM status_responses) > p.first_sent_at + INTERVAL 4 HOUR"""
 
+_ITEM_ORDERS = """
+item_orders AS (
+  SELECT DISTINCT item_id, TRY_CAST(split_part(order_ref, '_', 1) AS BIGINT) AS order_id FROM order_items
+  WHERE regexp_full_match(split_part(order_ref, '_', 1), '[+-]?[0-9]+')
+)"""
+
+CONFIRMATION_AUDIT_SQL = "WITH " + _PARCELS + "," + _ALL_IDS + "," + _ITEM_ORDERS + """,
+sent AS (
+  SELECT shop_key, item_id, parcel_number, min(sent_at) AS first_sent_at FROM acks_with_ids
+  WHERE http_status BETWEEN 200 AND 299 AND process_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *, CASE
+    WHEN parcel_number IS NULL THEN 'no_number'
+    WHEN parcel_number NOT IN (SELECT parcel_number FROM manifest_rows WHERE parcel_number IS NOT NULL) THEN 'unlisted'
+    WHEN EXISTS (SELECT 1 FROM parcels p JOIN item_orders o ON o.order_id = p.order_id
+                 WHERE p.parcel_number = s.parcel_number AND o.item_id = s.item_id) THEN 'right'
+    WHEN parcel_number NOT IN (SELECT parcel_number FROM parcels WHERE parcel_number IS NOT NULL) THEN 'unreadable'
+    ELSE 'other_order' END AS verdict
+FROM sent s"""
+
+PARCEL_KNOWN_AT_SEND_SQL = "WITH " + _PARCELS + "," + _ALL_IDS + "," + _ITEM_ORDERS + "," + _ARRIVALS + """,
+listings AS (
+  SELECT * FROM (
+    SELECT order_id, parcel_number, arrived_at, file_name, line_no,
+           row_number() OVER (PARTITION BY order_id, parcel_number ORDER BY arrived_at, file_name, line_no) AS rn
+    FROM parcels JOIN arrivals USING (file_name) WHERE parcel_number IS NOT NULL)
+  WHERE rn = 1
+),
+sends AS (SELECT DISTINCT shop_key, item_id, parcel_number, sent_at FROM acks_with_ids WHERE item_id IS NOT NULL),
+known AS (
+  SELECT s.*, l.parcel_number AS listed_number, l.arrived_at AS listed_at,
+         bool_or(l.parcel_number = s.parcel_number) OVER (PARTITION BY s.shop_key, s.item_id, s.parcel_number, s.sent_at) AS has_number,
+         row_number() OVER (PARTITION BY s.shop_key, s.item_id, s.parcel_number, s.sent_at
+                            ORDER BY l.arrived_at DESC, l.file_name DESC, l.line_no DESC) AS rn
+  FROM sends s LEFT JOIN (SELECT * FROM item_orders JOIN listings USING (order_id)) l
+    ON l.item_id = s.item_id AND l.arrived_at <= s.sent_at
+)
+SELECT shop_key, item_id, parcel_number, sent_at, listed_number, listed_at,
+       CASE WHEN listed_number IS NULL THEN 'none_listed' WHEN listed_number = parcel_number THEN 'latest'
+            WHEN has_number THEN 'earlier' ELSE 'not_listed' END AS verdict
+FROM known WHERE rn = 1"""
+
+SHIPPING_SURVIVAL_SQL = UNMATCHED_OPEN_ITEMS_SQL.replace("\nSELECT shop_key", ",\nbacklog AS (SELECT shop_key", 1) + ")," + _ARRIVALS + """,
+items AS (
+  SELECT shop_key, greatest(0, ceil(epoch_us(arrived_at - placed_at) / 86400e6)) AS day, 1 AS ships
+  FROM assignments JOIN arrivals USING (file_name) WHERE placed_at IS NOT NULL
+  UNION ALL
+  SELECT shop_key, floor(epoch_us((SELECT max(arrived_at) FROM manifest_lines) - placed_at) / 86400e6), 0
+  FROM backlog WHERE placed_at <= (SELECT max(arrived_at) FROM manifest_lines)
+),
+days AS (
+  SELECT d.shop_key, d.day, (SELECT count(*) FROM items i WHERE i.shop_key = d.shop_key AND i.day = d.day AND i.ships = 1) AS shipped,
+         (SELECT count(*) FROM items i WHERE i.shop_key = d.shop_key AND i.day >= d.day) AS at_risk
+  FROM (SELECT DISTINCT shop_key, day FROM items WHERE ships = 1) d
+)
+SELECT shop_key, CAST(day AS INTEGER) AS day, shipped, at_risk,
+       1 - product(1 - shipped / at_risk) OVER (PARTITION BY shop_key ORDER BY day) AS shipped_share
+FROM days"""
+
 FOLLOWUP_SQL = {
     "recovery_run": RECOVERY_RUN_SQL,
     "parcel_rescue": PARCEL_RESCUE_SQL,
     "shipment_timeline": SHIPMENT_TIMELINE_SQL,
+    "confirmation_audit": CONFIRMATION_AUDIT_SQL,
+    "parcel_known_at_send": PARCEL_KNOWN_AT_SEND_SQL,
+    "shipping_survival": SHIPPING_SURVIVAL_SQL,
     "overdue_answers_stream": OVERDUE_ANSWERS_SQL,
 }
