@@ -25,9 +25,9 @@ from tracklink.llm.words import TextSlice, mix, span_hashes, text_slices
 
 SLICE_BYTES = 2 << 20
 BLOCK_CELLS = 1 << 18
-_DEALT = pa.schema({"lang": pa.string(), "block": pa.int32(), "source": pa.string(), "n": pa.binary(), "term": pa.string()})
+_DEALT = pa.schema({"lang": pa.string(), "block": pa.int32(), "sources": pa.binary(), "n": pa.binary(), "term": pa.string()})
 _COUNTS = pa.schema(
-    {"lang": pa.string(), "block": pa.int32(), "source": pa.string(), "counts": pa.binary(), "terms": pa.list_(pa.string())}
+    {"lang": pa.string(), "counts": pa.binary(), "totals": pa.list_(pa.int64()), "terms": pa.list_(pa.string())}
 )
 SCALE_STEPS = 3  # of a factor 1000 each: shares are parts of 10**9
 
@@ -94,93 +94,96 @@ def _dealt_terms(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             block = np.zeros(batch.num_rows, dtype=np.int32)
             for piece in text_slices(batch["term"]):
                 block[piece.first :][: len(piece)] = _block(span_hashes(piece.data, piece.offsets[:-1], piece.offsets[1:]), blocks)
-            nothing = [pa.nulls(batch.num_rows, kind) for kind in (pa.string(), pa.binary())]
+            nothing = [pa.nulls(batch.num_rows, kind) for kind in (pa.binary(), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(block), *nothing, batch["term"]], list(_DEALT.names))
 
     return deal
 
 
-def _dealt_uses(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The terms of texts by language, block and source: joined by spaces, with their occurrences beside them.
+def _dealt_uses(blocks: int, groups: dict[str, list[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The terms of texts by language and block, joined by spaces, with their sources and occurrences beside them.
 
-    A frequent term costs a slice one entry per source, so no block is much larger than another.
+    ``groups`` numbers the sources of each language.  A frequent term costs a
+    slice one entry per source, so no block is much larger than another.
     """
+    numbers = {(lang, source): k for lang, sources in groups.items() for k, source in enumerate(sources)}
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
             width = len(sources.dictionary)
             group = langs.indices.to_numpy().astype(np.int64) * width + sources.indices.to_numpy()
+            present = np.unique(group)
+            names = [(langs.dictionary[int(g // width)].as_py(), sources.dictionary[int(g % width)].as_py()) for g in present]
+            number = np.array([numbers[name] for name in names], dtype="<i4")
             for piece in text_slices(batch["text"], SLICE_BYTES):
                 uses = _Uses(piece, group)
                 if not len(uses.n):
                     continue
-                place = uses.groups * blocks + _block(uses.hashes, blocks)
+                place = uses.groups // width * blocks + _block(uses.hashes, blocks)
                 order = np.argsort(place, kind="stable")
                 place = place[order]
                 first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
                 texts = _strings(uses.data, uses.starts[order], uses.ends[order])
                 joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), texts), " ")
-                n = uses.n[order].astype("<i4")
-                counts = [part.tobytes() for part in np.split(n, first[1:])]
-                groups = place[first] // blocks
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        langs.dictionary.take(pa.array(groups // width)), pa.array((place[first] % blocks).astype(np.int32)),
-                        sources.dictionary.take(pa.array(groups % width)), pa.array(counts, pa.binary()), joined,
-                    ],
-                    list(_DEALT.names),
-                )
+                source = number[np.searchsorted(present, uses.groups[order])]
+                beside = [
+                    pa.array([part.tobytes() for part in np.split(values, first[1:])], pa.binary())
+                    for values in (source, uses.n[order].astype("<i4"))
+                ]
+                lang = langs.dictionary.take(pa.array(place[first] // blocks))
+                block = pa.array((place[first] % blocks).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([lang, block, *beside, joined], list(_DEALT.names))
 
     return deal
 
 
-def _recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of sorted kept terms, each followed by the terms of the texts, to counts per source.
+def _recount(groups: dict[str, list[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks of sorted kept terms, each followed by the terms of the texts, to a row with the counts.
 
-    A block gives a row with its terms and a row for each source, whose counts
-    lie in the order of the terms.
+    ``counts`` has the sources of the language as rows and the terms of the
+    block as columns, in their order; ``totals`` adds up its rows.
     """
-    block, kept, transducer, counts = None, [], None, {}
+    def finished(lang: str, kept: list[bytes], counts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        if counts is not None:
+            row = {"lang": lang, "counts": counts.tobytes(), "totals": counts.sum(axis=1), "terms": [term.decode() for term in kept]}
+            yield pa.RecordBatch.from_pylist([row], schema=_COUNTS)
 
-    def finished() -> Iterator[pa.RecordBatch]:
-        if kept:
-            rows = [(*block, None, None, [term.decode() for term in kept])]
-            rows += [(*block, source, vector.tobytes(), None) for source, vector in counts.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row, strict=True)) for row in rows], schema=_COUNTS)
+    def joined(values: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(values.to_pylist()), "<i4")
 
-    for batch in batches:
-        langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-        of_text = np.asarray(batch["source"].is_valid())
-        key = np.stack([langs.indices.to_numpy(), batch["block"].to_numpy(), of_text], axis=1)
-        cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-        for first, last in zip([0, *cuts], [*cuts, len(key)], strict=True):
-            if first == last:
-                continue
-            here = (batch["lang"][first].as_py(), batch["block"][first].as_py())
-            if here != block:
-                yield from finished()
-                block, kept, transducer, counts = here, [], None, {}
-            if not of_text[first]:
-                kept += batch["term"][first:last].cast(pa.binary()).to_pylist()
-                continue
-            if transducer is None:
-                transducer = Transducer(kept)
-            source = sources.indices[first:last].to_numpy()
-            n = np.frombuffer(b"".join(batch["n"][first:last].to_pylist()), "<i4")
-            at = 0
-            for piece in text_slices(batch["term"][first:last]):
-                gaps = np.flatnonzero(piece.data == 32)
-                starts = np.union1d(gaps + 1, piece.offsets[:-1])
-                ends = np.union1d(gaps, piece.offsets[1:])
-                row = piece.first + np.searchsorted(piece.offsets, starts, side="right") - 1
-                ordinals, uses = transducer.ordinals(piece.data, starts, ends), n[at : at + len(starts)]
-                at += len(starts)
-                for code in np.unique(source[row]):
-                    mine = (source[row] == code) & (ordinals >= 0)
-                    name = sources.dictionary[int(code)].as_py()
-                    vector = counts.setdefault(name, np.zeros(len(kept), dtype=np.int64))
-                    np.add.at(vector, ordinals[mine], uses[mine])
-    yield from finished()
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, kept, transducer, counts = ("", -1), [], None, None
+        for batch in batches:
+            langs, of_text = batch["lang"].dictionary_encode(), np.asarray(batch["sources"].is_valid())
+            key = np.stack([langs.indices.to_numpy(), batch["block"].to_numpy(), of_text], axis=1)
+            cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(key)], strict=True):
+                if first == last:
+                    continue
+                here = (batch["lang"][first].as_py(), batch["block"][first].as_py())
+                if here != block:
+                    yield from finished(block[0], kept, counts)
+                    block, kept, transducer, counts = here, [], None, None
+                rows = batch.slice(first, last - first)
+                if not of_text[first]:
+                    kept += rows["term"].cast(pa.binary()).to_pylist()
+                    continue
+                if not kept:
+                    continue
+                if transducer is None:
+                    transducer, counts = Transducer(kept), np.zeros((len(groups[here[0]]), len(kept)), dtype=np.int64)
+                sources, n, at = joined(rows["sources"]), joined(rows["n"]), 0
+                for piece in text_slices(rows["term"]):
+                    gaps = np.flatnonzero(piece.data == 32)
+                    starts, ends = np.union1d(gaps + 1, piece.offsets[:-1]), np.union1d(gaps, piece.offsets[1:])
+                    ordinals = transducer.ordinals(piece.data, starts, ends)
+                    known = np.flatnonzero(ordinals >= 0)
+                    np.add.at(counts, (sources[at + known], ordinals[known]), n[at + known])
+                    at += len(starts)
+        yield from finished(block[0], kept, counts)
+
+    return recount
 
 
 def shares(counts: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -193,34 +196,29 @@ def shares(counts: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     return share + 1
 
 
-def _comparison(groups: dict[str, dict[str, int]], kept: dict[str, int], top: int) -> Callable[[pa.Table], pa.Table]:
-    """Compare all sources of a language over the terms of one block."""
-    def compare(rows: pa.Table) -> pa.Table:
-        lang, terms, vectors = rows["lang"][0].as_py(), [], {}
-        for source, counts, names in zip(rows["source"], rows["counts"], rows["terms"], strict=True):
-            if names.is_valid:
-                terms = names.as_py()
-            elif counts.is_valid:
-                vectors[source.as_py()] = np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        totals = groups[lang]
-        sources = list(totals)
-        counts = np.stack([vectors.get(source, np.zeros(len(terms), dtype=np.int64)) for source in sources])
-        size = np.array(list(totals.values()), dtype=np.int64)
-        share = shares(counts, (size + kept.get(lang, 0))[:, None]) if terms else counts
-        common = shares(counts.sum(axis=0), int(size.sum()) + kept.get(lang, 0)) if terms else counts[0]
-        found = []
-        for row, source in enumerate(sources):
-            apart = ((share[row] - share) ** 2 // share).sum(axis=1)
-            found += [(lang, source, "pair", other, int(v)) for other, v in zip(sources, apart, strict=True) if other != source]
-            more = np.flatnonzero((counts[row] > 0) & (share[row] > common))
-            value = (share[row, more] - common[more]) ** 2 // common[more]
-            best = np.lexsort((more, -value))[:top]
-            found += [(lang, source, "term", terms[k], int(v)) for k, v in zip(more[best], value[best], strict=True)]
-        columns = [list(column) for column in zip(*found, strict=True)] or [[]] * 5
-        return pa.Table.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(columns, [pa.string()] * 4 + [pa.int64()], strict=True)],
-            ["lang", "source", "part", "item", "value"],
-        )
+def _comparison(
+    groups: dict[str, list[str]], sizes: dict[str, np.ndarray], kept: dict[str, int], top: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compare all sources of a language over the terms of each block."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, matrix, terms in zip(batch["lang"], batch["counts"], batch["terms"], strict=True):
+                lang, terms = lang.as_py(), terms.as_py()
+                sources, size = groups[lang], sizes[lang]
+                counts = np.frombuffer(matrix.as_buffer(), dtype=np.int64).reshape(len(sources), len(terms))
+                share = shares(counts, (size + kept[lang])[:, None])
+                common = shares(counts.sum(axis=0), int(size.sum()) + kept[lang])
+                found = []
+                for row, source in enumerate(sources):
+                    apart = ((share[row] - share) ** 2 // share).sum(axis=1)
+                    found += [(lang, source, "pair", other, int(v)) for other, v in zip(sources, apart, strict=True) if other != source]
+                    more = np.flatnonzero((counts[row] > 0) & (share[row] > common))
+                    value = (share[row, more] - common[more]) ** 2 // common[more]
+                    best = np.lexsort((more, -value))[:top]
+                    found += [(lang, source, "term", terms[k], int(v)) for k, v in zip(more[best], value[best], strict=True)]
+                if found:
+                    columns = zip(*found, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["lang", "source", "part", "item", "value"])
 
     return compare
 
@@ -248,38 +246,35 @@ def source_divergence(documents: DataFrame, min_documents: int = 3, top: int = 2
     vocabulary = stored(vocabulary.select("lang", "term"), "kept-terms")
     kept = {row["lang"]: row["count"] for row in vocabulary.groupBy("lang").count().collect()}
     # The sources of a language fit anywhere: the result has a row for every two of them.
-    groups: dict[str, dict[str, int]] = {}
+    groups: dict[str, list[str]] = {}
     pairs = texts.select("lang", "source").distinct().collect()
     for lang, source in sorted((row["lang"], row["source"]) for row in pairs):
-        groups.setdefault(lang, {})[source] = 0
+        groups.setdefault(lang, []).append(source)
     widest = max(map(len, groups.values()), default=1)
     blocks = 1 + max(kept.values(), default=0) * max(widest, 16) // BLOCK_CELLS
 
-    columns = "lang string, block int, source string, n binary, term string"
-    dealt = vocabulary.mapInArrow(_dealt_terms(blocks), columns).unionByName(texts.mapInArrow(_dealt_uses(blocks), columns))
+    columns = "lang string, block int, sources binary, n binary, term string"
+    dealt = vocabulary.mapInArrow(_dealt_terms(blocks), columns).unionByName(texts.mapInArrow(_dealt_uses(blocks, groups), columns))
     slots = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Kept terms have no source, so they come first, in byte order.
-    order = ["lang", "block", F.col("source").isNotNull(), F.when(F.col("source").isNull(), F.col("term"))]
+    # Kept terms have no sources, so they come first, in byte order.
+    order = ["lang", "block", F.col("sources").isNotNull(), F.when(F.col("sources").isNull(), F.col("term"))]
     dealt = dealt.repartition(slots, "lang", "block").sortWithinPartitions(*order)
     counts = stored(
-        dealt.mapInArrow(_recount, "lang string, block int, source string, counts binary, terms array<string>"), "term-counts"
+        dealt.mapInArrow(_recount(groups), "lang string, counts binary, totals array<long>, terms array<string>"), "term-counts"
     )
+    sizes = {lang: np.zeros(len(sources), dtype=np.int64) for lang, sources in groups.items()}
+    totals = counts.select("lang", F.posexplode("totals").alias("number", "n")).groupBy("lang", "number").agg(F.sum("n").alias("n"))
+    for row in totals.collect():
+        sizes[row["lang"]][row["number"]] = row["n"]
 
-    @F.arrow_udf("long")
-    def total(vectors: pa.Array) -> pa.Array:
-        return pa.array([int(np.frombuffer(v.as_buffer(), dtype=np.int64).sum()) for v in vectors], pa.int64())
-
-    sizes = counts.where("source is not null").select("lang", "source", total("counts").alias("n"))
-    for row in sizes.groupBy("lang", "source").agg(F.sum("n").alias("n")).collect():
-        groups[row["lang"]][row["source"]] = row["n"]
-
-    # Languages without kept terms have a block of their own too, so every pair of sources gets a value.
-    nothing = texts.select("lang").distinct().selectExpr(
-        "lang", "0 as block", "string(null) as source", "binary(null) as counts", "cast(null as array<string>) as terms"
-    )
-    compared = counts.unionByName(nothing).groupBy("lang", "block").applyInArrow(
-        _comparison(groups, kept, top), "lang string, source string, part string, item string, value long"
+    compared = counts.mapInArrow(
+        _comparison(groups, sizes, kept, top), "lang string, source string, part string, item string, value long"
     )
+    # The sources of a language without kept terms do not differ.
+    alike = texts.select("lang", "source").distinct().where(~F.col("lang").isin(list(kept)))
+    other = alike.select("lang", F.col("source").alias("item"))
+    alike = alike.join(other, "lang").where("source <> item").select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value"))
+    compared = compared.unionByName(alike)
     ranking = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = compared.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).withColumn("rank", F.row_number().over(ranking))
     return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top))
