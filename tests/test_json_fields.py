@@ -62,3 +62,30 @@ def test_repeated_keys_and_text_after_the_object(spark):
     assert {r.body: r.id for r in rows} == bodies
     assert rows[0].fields == {"processStatusId": "2"}
     assert [r.object for r in rows] == [True, True, True, False, False, False, False, True, False]
+
+
+def test_values_keep_their_text(spark):
+    # Response bodies made up for the test.
+    deep = "[" * 80 + ' {"x" : 1.50}' + "]" * 80
+    bodies = {
+        '{"a": 1.50, "b":1e5 ,"c":[1, 2],"d":{"k" : "}]", "k": -0.0}\n,"e":"1.50","f":true,"g":null}': {
+            "a": "1.50", "b": "1e5", "c": "[1, 2]", "d": '{"k" : "}]", "k": -0.0}', "e": "1.50", "f": "true", "g": None,
+        },
+        r'{"a\"b": "x\"yé\\", "no": 12345678901234567890123.10, "s": "[1, 2]"}': {
+            'a"b': 'x"yé\\', "no": "12345678901234567890123.10", "s": "[1, 2]",
+        },
+        '{"a": 1.0, "a": {"b": 2.0}, "a": 3.0}': {"a": "3.0"},
+        "{ }": {},
+        '{"a": "' + "x, " * 100_000 + '", "b": [' + "1.0, " * 100_000 + "2]}": {
+            "a": "x, " * 100_000, "b": "[" + "1.0, " * 100_000 + "2]",
+        },
+        '{"deep": ' + deep + ', "n": 3}': {"deep": deep.replace(" ", "").replace("1.50", "1.5"), "n": "3"},
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body STRING")
+    assert {r["body"]: r["fields"] for r in df.select("body", J.fields_map(F.col("body")).alias("fields")).collect()} == bodies
+
+
+def test_catalog_counts_objects_with_a_repeated_nested_key(spark):
+    rows = [("s", 1, None, 200, '{"links":{"a":1,"a":2},"status":"X"}')]  # made up for the test
+    df = spark.createDataFrame(rows, "shop_key STRING, process_status_id BIGINT, polled_at TIMESTAMP_NTZ, http_status INT, body STRING")
+    assert {tuple(r) for r in status_key_catalog(df).collect()} == {("links", 1, 0, True), ("status", 1, 0, False)}

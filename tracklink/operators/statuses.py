@@ -59,22 +59,21 @@ def spread_null_key(key: Column) -> Column:
 
 def status_fields(status_responses: DataFrame) -> DataFrame:
     """One row per successful JSON-object answer and top-level key."""
-    objects = successful(status_responses).where(J.is_json_object(F.col("body")))
-    return with_fields(objects).select(
+    return successful(status_responses).select(
         "shop_key", "process_status_id", "polled_at",
-        F.explode("fields").alias("field", "value"),
-    )
+        F.inline(J.object_fields(F.col("body"))).alias("field", "value", "json"),
+    ).drop("json")
 
 
 def status_key_catalog(status_responses: DataFrame) -> DataFrame:
     """Top-level keys of successful answers, with counts of JSON nulls and nested values."""
-    objects = successful(status_responses).where(J.is_json_object(F.col("body")))
-    entries = objects.select(F.explode(J.typed_fields(F.col("body"))).alias("field", "value"))
-    kind = F.schema_of_variant(F.col("value"))
+    entries = successful(status_responses).select(
+        F.inline(J.object_fields(F.col("body"))).alias("field", "value", "json")
+    )
     return entries.groupBy("field").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum((kind == "VOID").cast("long")).alias("null_values"),
-        F.max(kind.startswith("OBJECT") | kind.startswith("ARRAY")).alias("nested"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.max(F.col("json").rlike(r"^[\[{]")).alias("nested"),
     )
 
 
