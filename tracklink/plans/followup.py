@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklink.operators import confirmations, matching, recovery, rescue, statuses, survival, timeline
+from tracklink.operators import (
+    confirmations, matching, recovery, reexports, rescue, shifts, statuses, survival, timeline,
+)
 from tracklink.plans.context import DEFAULT_PROFILE, RunContext
 from tracklink.plans.core import store_shipments
 from tracklink.session import scratch_path
@@ -91,6 +93,16 @@ def shipping_survival(spark: SparkSession, tables_dir: str, profile: str = DEFAU
     return survival.shipping_survival(ctx.assignments, backlog, ctx.arrivals)
 
 
+def reexported_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest files whose parcels another file holds, wholly or mostly."""
+    return reexports.reexported_files(RunContext(spark, tables_dir).rows)
+
+
+def rejection_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days with a steady share of refused confirmations per shop, to trace what changed it."""
+    return shifts.rejection_shift_points(RunContext(spark, tables_dir).tables.submission_acks)
+
+
 def overdue_answers_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Accepted confirmations without a final answer in time, from the stored answers read as streams."""
     work = work_dir or scratch_path(spark, "overdue")

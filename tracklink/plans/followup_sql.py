@@ -186,6 +186,17 @@ SELECT shop_key, CAST(day AS INTEGER) AS day, shipped, at_risk,
        1 - product(1 - shipped / at_risk) OVER (PARTITION BY shop_key ORDER BY day) AS shipped_share
 FROM days"""
 
+REEXPORTED_FILES_SQL = "WITH " + _PARCELS + """,
+held AS (SELECT DISTINCT file_name, parcel_number, parcel_ref, recipient_zip FROM manifest_rows WHERE parcel_number IS NOT NULL),
+sizes AS (SELECT file_name, count(*) AS parcels FROM held GROUP BY 1)
+SELECT a.file_name, b.file_name AS in_file, any_value(s.parcels) AS parcels, count(*) AS shared,
+       count(*) / any_value(s.parcels) AS share
+FROM held a
+JOIN held b ON a.parcel_number = b.parcel_number AND a.parcel_ref IS NOT DISTINCT FROM b.parcel_ref
+  AND a.recipient_zip IS NOT DISTINCT FROM b.recipient_zip AND a.file_name <> b.file_name
+JOIN sizes s ON s.file_name = a.file_name
+GROUP BY 1, 2 HAVING count(*) / any_value(s.parcels) >= 0.8"""
+
 FOLLOWUP_SQL = {
     "recovery_run": RECOVERY_RUN_SQL,
     "parcel_rescue": PARCEL_RESCUE_SQL,
@@ -193,5 +204,6 @@ FOLLOWUP_SQL = {
     "confirmation_audit": CONFIRMATION_AUDIT_SQL,
     "parcel_known_at_send": PARCEL_KNOWN_AT_SEND_SQL,
     "shipping_survival": SHIPPING_SURVIVAL_SQL,
+    "reexported_files": REEXPORTED_FILES_SQL,
     "overdue_answers_stream": OVERDUE_ANSWERS_SQL,
 }
