@@ -8,8 +8,12 @@ The join adapts the prefix of each document to what its candidates would cost:
    with other documents.  Most documents share none and are done.
 2. Documents with more candidates get the longest prefix, their whole set,
    of which the share given by the threshold must occur elsewhere.
-3. What is left is ordered by frequency, so that the few shingles that decide
-   are rare ones, and candidates are verified on their whole sets.
+3. What is left is ordered by frequency, so that the few shingles that bring
+   candidates together are rare ones.  How often they occur elsewhere estimates
+   what a document's candidates would cost.
+4. With every doubling of that cost the prefix of a document grows by one
+   shingle, and a pair has to share as many shingles more in its prefixes.
+   Only pairs that do are verified on their whole sets.
 
 Only groups are asked for, not pairs, so candidates are verified against a few
 pivots per shingle first; documents found to be connected need no further
@@ -66,6 +70,23 @@ def _matches_asked(n: int, percent: int) -> int:
     return 1 + _missing(n, percent) // 4
 
 
+def shares_prefix(x: np.ndarray, y: np.ndarray, matches: int, percent: int) -> bool:
+    """Whether the prefixes of two sorted sets share as many shingles as similar sets must.
+
+    A set may lack a known number of shingles of a similar one.  If its prefix
+    is longer than that by ``matches``, the first ``matches`` common shingles lie in
+    the prefixes of both.
+    """
+    matches = min(matches, *(len(s) - _missing(len(s), percent) for s in (x, y)))
+    x, y = (s[: _missing(len(s), percent) + matches] for s in (x, y))
+    return _common(x, y) >= matches
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many values two sorted sets have in common."""
+    return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+
+
 def _sets(documents: DataFrame, size: int) -> DataFrame:
     """``doc_id``, the size of its shingle set and two hashes of the set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +206,11 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(key, doc_id, n_shingles, rest)``: the rarest shingles, of which similar documents share one.
+    """``(key, doc_id, n_shingles, rest, matches)``: the rarest shingles, of which similar documents share one.
 
-    ``rest`` counts the shingles of the document from this one on.
+    ``rest`` counts the shingles of the document from this one on.  ``matches``
+    is what a pair must share in its prefixes before it is verified: one, and
+    one more with every doubling of the candidates that these shingles bring.
 
     Shingles of one document only take up places of the prefix without a row;
     a document of which too few occur elsewhere has no row at all.
@@ -202,21 +225,27 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         ranked.withColumn("live", F.count(F.lit(1)).over(by_document))
         .withColumn("rank", F.row_number().over(by_document.orderBy("n", "key")))
         .where(F.col("rank") <= F.col("live") - asked + 1)
-        .select("key", "doc_id", "n_shingles", (F.col("live") - F.col("rank") + 1).alias("rest"))
+        .withColumn("candidates", F.sum(F.col("n") - 1).over(by_document))
+        .select(
+            "key", "doc_id", "n_shingles", (F.col("live") - F.col("rank") + 1).alias("rest"),
+            (1 + F.floor(F.log2("candidates"))).cast("int").alias("matches"),
+        )
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose documents ``a`` and ``b`` have similar enough sets."""
+    """The rows of ``pairs`` whose documents ``a`` and ``b`` have similar enough sets.
+
+    Whole sets are compared only if the prefixes share the ``matches`` of the pair.
+    """
     columns = pairs.columns
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
+            for left, right, matches in zip(batch["left"], batch["right"], batch["matches"].to_pylist(), strict=True):
                 x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
+                common = _common(x, y) if shares_prefix(x, y, matches, percent) else 0
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
@@ -237,7 +266,7 @@ def _link(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     documents that are not connected.  Each round merges connected groups by
     one step; links between groups that are left wait for the next round.
     """
-    links, between, pivots, kept = None, None, 1, ["key", "doc_id", "n_shingles", "rest"]
+    links, between, pivots, kept = None, None, 1, ["key", "doc_id", "n_shingles", "rest", "matches"]
     index = stored(index.withColumn("group", F.col("doc_id")), "shingle-index")
     while True:
         spread = index.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
@@ -250,14 +279,16 @@ def _link(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if index.isEmpty():
             return links
         chosen = index.where(F.col("rank") <= pivots).select(
-            "key", F.col("doc_id").alias("b"), *[F.col(c).alias(f"_{c}") for c in ("group", "rank", "n_shingles", "rest")]
+            "key", F.col("doc_id").alias("b"), *[F.col(c).alias(f"_{c}") for c in ("group", "rank", "n_shingles", "rest", "matches")]
         )
         # At the first shingle that two similar documents share, enough of both must still follow.
         enough = (100 + percent) * F.least("rest", "_rest") >= percent * (F.col("n_shingles") + F.col("_n_shingles"))
         pairs = index.join(chosen, "key").where(
             (F.col("rank") > F.col("_rank")) & (F.col("group") != F.col("_group")) & enough
         )
-        pairs = pairs.select(F.col("doc_id").alias("a"), "b", "group", "_group").distinct()
+        # The shorter of the two prefixes says how many shingles both are sure to share.
+        matches = F.least("matches", "_matches").alias("matches")
+        pairs = pairs.select(F.col("doc_id").alias("a"), "b", "group", "_group", matches).distinct()
         found = stored(_verified(pairs, sets, percent), "similar-pairs")
         links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
         edges = found.select(F.col("group").alias("a"), F.col("_group").alias("b"))
