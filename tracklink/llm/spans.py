@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 256
+_FOUND = "array<struct<start:int,end:int,hit:string>>"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches of ``pattern`` as an array of ``(start, end, hit)``.
 
     Positions count characters, the end is exclusive.  Splitting the text at
     the same matches gives the lengths of the gaps between them, and the
-    running sum of gaps and matches gives the places.
+    running sum of gaps and matches gives the places.  Each step of that sum
+    copies what it has collected, so matches are collected in blocks.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    none = F.array().cast("array<struct<start:int,end:int,hit:string>>")
+    none = F.array().cast(_FOUND)
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + part["gap"]
@@ -25,8 +36,19 @@ def matches(text: Column, pattern: str) -> Column:
             F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
         )
 
-    parts = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    def add_block(done: Column, block: Column) -> Column:
+        added = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("found")), step)
+        return _with(added, lambda a: F.struct(
+            a["at"].alias("at"), F.concat(done["found"], F.array(a["found"])).alias("found")
+        ))
+
+    def located(parts: Column) -> Column:
+        last = F.floor((F.size(parts) - 1) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(parts, k * BLOCK + 1, F.lit(BLOCK)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("found"))
+        return F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["found"]))
+
+    return _with(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), located)
 
 
 def as_spans(found: Column, kind: str, rank: int) -> Column:
