@@ -4,10 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tracklink.operators import merges
 from tracklink.plans import ledgers
 from tracklink.plans.context import RunContext
-from tracklink.sources.versioned import VersionedTable
 
 
 def _rows(df):
@@ -16,24 +14,20 @@ def _rows(df):
 
 def test_parcel_master_reruns_and_groupings(spark, data_root, workdir):
     tables = f"{data_root}/sf0.001"
-    by_month = os.path.join(workdir, "by_month")
-    first = _rows(ledgers.parcel_master_upsert(spark, tables, by_month))
-    master = VersionedTable(spark, by_month, merges.PARCEL_MASTER_SCHEMA)
-    version = master.latest_version()
-    # Running the whole job again merges nothing new.
-    assert _rows(ledgers.parcel_master_upsert(spark, tables, by_month)) == first
-    assert master.latest_version() == version
-
-    # Two files at a time, in arrival order, ends in the same table.
+    at_once, halves = os.path.join(workdir, "at_once"), os.path.join(workdir, "halves")
+    first = _rows(ledgers.parcel_master_upsert(spark, tables, at_once))
+    assert _rows(ledgers.parcel_master_upsert(spark, tables, at_once)) == first
+
+    # Late files first, then all files before them, one of them twice.
     ctx = RunContext(spark, tables)
     rows = ctx.rows.join(ctx.arrivals, "file_name")
-    names = [r["file_name"] for r in ctx.arrivals.orderBy("arrived_at", "file_name").collect()]
-    pairs = VersionedTable(spark, os.path.join(workdir, "pairs"), merges.PARCEL_MASTER_SCHEMA)
-    for i in range(0, len(names), 2):
-        assert ledgers.merge_manifest_files(pairs, rows, names[i:i + 2])
-    assert _rows(merges.parcel_master_view(pairs.read())) == first
-    # Merging an already merged file again is a no-op.
-    assert not ledgers.merge_manifest_files(pairs, rows, names[:3])
+    arrived = sorted(r["arrived_at"] for r in ctx.arrivals.collect())
+    middle = arrived[len(arrived) // 2]
+    ledgers.parcel_master_upsert(spark, tables, halves, since=middle)
+    assert _rows(ledgers.read_parcel_master(spark, halves)) != first
+    ledgers.merge_manifest_files(rows.where(F.col("arrived_at") < F.lit(middle)), halves)
+    ledgers.merge_manifest_files(rows.where(F.col("arrived_at") == F.lit(arrived[0])), halves)
+    assert _rows(ledgers.read_parcel_master(spark, halves)) == first
 
 
 def test_late_acknowledgements_of_a_merged_day_count(spark, data_root, workdir):

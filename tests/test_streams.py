@@ -45,6 +45,17 @@ def test_consume_restart_and_new_file(spark, workdir):
     assert os.path.exists(os.path.join(inbox, "f1.csv"))
 
 
+def test_a_full_inbox_is_read_in_bounded_batches(spark, workdir):
+    inbox, out = os.path.join(workdir, "inbox"), os.path.join(workdir, "out")
+    os.makedirs(inbox)
+    for n in range(7):
+        _write(inbox, f"f{n}.csv", [f"000{n};1_a;1000AA"], dt.datetime(2024, 1, 3))
+    found = consume_manifests(spark, inbox, _open_items(spark), out, os.path.join(workdir, "ckpt"), max_files_per_trigger=3)
+    assert sorted(r.file_name for r in found.collect()) == [f"f{n}.csv" for n in range(7)]
+    for batch in os.listdir(out):
+        assert spark.read.parquet(os.path.join(out, batch)).select("file_name").distinct().count() <= 3
+
+
 def test_ship_once_keeps_the_first_file(spark, workdir):
     inbox = os.path.join(workdir, "inbox")
     os.makedirs(inbox)

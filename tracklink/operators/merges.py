@@ -10,13 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARCEL_MASTER_SCHEMA = (
-    "parcel_number STRING, first_arrival TIMESTAMP_NTZ, last_arrival TIMESTAMP_NTZ, sightings BIGINT, "
-    "last STRUCT<arrived_at: TIMESTAMP_NTZ, file_name: STRING, line_no: INT, parcel_ref: STRING, "
-    "recipient_zip: STRING>"
-)
-
-
 def ack_day(sent_at) -> F.Column:
     return F.date_format(F.to_date(sent_at), "yyyy-MM-dd")
 
@@ -49,23 +42,22 @@ def ledger_view(ledger: DataFrame) -> DataFrame:
 
 
 def summarize_parcels(rows: DataFrame) -> DataFrame:
-    """One master row per parcel number of a batch of manifest rows with arrivals."""
-    return rows.where(F.col("parcel_number").isNotNull()).groupBy("parcel_number").agg(
+    """What each manifest file adds to the parcel master: one row per file and parcel number."""
+    return rows.where(F.col("parcel_number").isNotNull()).groupBy("file_name", "parcel_number").agg(
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
-        F.count_distinct("file_name", "line_no").alias("sightings"),
+        F.count_distinct("line_no").alias("sightings"),
         F.max(F.struct("arrived_at", "file_name", "line_no", "parcel_ref", "recipient_zip")).alias("last"),
     )
 
 
-def combine_parcel_masters(current: DataFrame, new: DataFrame) -> DataFrame:
-    a, b = current.alias("a"), new.alias("b")
-    return a.join(b, "parcel_number", "full_outer").select(
-        "parcel_number",
-        F.least("a.first_arrival", "b.first_arrival").alias("first_arrival"),
-        F.greatest("a.last_arrival", "b.last_arrival").alias("last_arrival"),
-        (F.coalesce(F.col("a.sightings"), F.lit(0)) + F.coalesce(F.col("b.sightings"), F.lit(0))).alias("sightings"),
-        F.greatest("a.last", "b.last").alias("last"),
+def combine_files(files: DataFrame) -> DataFrame:
+    """One master row per parcel number from the contributions of its files."""
+    return files.groupBy("parcel_number").agg(
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+        F.sum("sightings").alias("sightings"),
+        F.max("last").alias("last"),
     )
 
 

@@ -1,33 +1,46 @@
-"""Jobs that maintain keyed ledgers by merging batches into a stored table."""
+"""Jobs that maintain keyed ledgers by merging batches into a stored table.
+
+A ledger is a folder of plain Parquet partitions ``merge=<n>``, one for each
+merge, that hold what its batches (days or manifest files) add per key.
+Reading takes the latest contribution of every batch and combines them, so a
+merge writes only its own rows and repeating one changes nothing.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.operators import merges
 from tracklink.plans.context import RunContext
 from tracklink.session import list_names, scratch_path
-from tracklink.sources.versioned import VersionedTable
+
+
+def _add_merge(contributions: DataFrame, ledger_dir: str) -> None:
+    names = list_names(contributions.sparkSession, ledger_dir)
+    done = [int(name.split("=")[1]) for name in names if name.startswith("merge=")]
+    contributions.write.parquet(f"{ledger_dir}/merge={max(done, default=0) + 1}")
+
+
+def _latest_contributions(spark: SparkSession, ledger_dir: str, batch: str) -> DataFrame:
+    stored = spark.read.parquet(ledger_dir)
+    return stored.join(stored.groupBy(batch).agg(F.max("merge").alias("merge")), [batch, "merge"])
 
 
 def merge_ack_days(acks: DataFrame, ledger_dir: str) -> None:
     """Store what the days of these acknowledgements add to the ledger.
 
-    Each merge writes a folder of its own with one row per day, shop and item.
     A day that comes again replaces its earlier contribution, so pass all
-    acknowledgements of a day; late ones then count, and repeating a merge
-    changes nothing.
+    acknowledgements of a day; late ones then count.
     """
-    done = [int(n.split("=")[1]) for n in list_names(acks.sparkSession, ledger_dir) if n.startswith("merge=")]
-    merges.summarize_acks(acks).write.parquet(f"{ledger_dir}/merge={max(done, default=0) + 1}")
+    _add_merge(merges.summarize_acks(acks), ledger_dir)
 
 
 def read_ack_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The ledger: the latest contribution of every day, combined per shop and item."""
-    days = spark.read.parquet(ledger_dir)
-    latest = days.groupBy("day").agg(F.max("merge").alias("merge"))
-    return merges.ledger_view(merges.combine_days(days.join(latest, ["day", "merge"])))
+    return merges.ledger_view(merges.combine_days(_latest_contributions(spark, ledger_dir, "day")))
 
 
 def shipment_ledger_merge(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -37,33 +50,26 @@ def shipment_ledger_merge(spark: SparkSession, tables_dir: str, ledger_dir: str
     return read_ack_ledger(spark, path)
 
 
-def merge_manifest_files(master: VersionedTable, rows_with_arrivals: DataFrame, files: list[str]) -> bool:
-    """Upsert the rows of the given manifest files into the parcel master table."""
-    return master.merge(
-        files,
-        lambda keys: merges.summarize_parcels(rows_with_arrivals.where(F.col("file_name").isin(*keys))),
-        merges.combine_parcel_masters,
-    )
+def merge_manifest_files(rows_with_arrivals: DataFrame, master_dir: str) -> None:
+    """Store what whole manifest files add to the parcel master; a file merged again replaces itself."""
+    _add_merge(merges.summarize_parcels(rows_with_arrivals), master_dir)
+
+
+def read_parcel_master(spark: SparkSession, master_dir: str) -> DataFrame:
+    """One row per tracking number, as the latest line of the latest file that lists it has it."""
+    return merges.parcel_master_view(merges.combine_files(_latest_contributions(spark, master_dir, "file_name")))
 
 
-def parcel_master_upsert(spark: SparkSession, tables_dir: str, master_dir: str | None = None) -> DataFrame:
-    """One row per tracking number, merging manifest files in arrival order, latest line winning.
+def parcel_master_upsert(
+    spark: SparkSession, tables_dir: str, master_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Merge manifest files into the parcel master and return it: one row per tracking number, latest line winning.
 
-    Files are merged in arrival order, the files of one arrival month per
-    merge; the result is the same for any grouping of files.
+    ``since`` leaves out files that arrived before that moment, for a master
+    that already holds them.
     """
     ctx = RunContext(spark, tables_dir)
-    rows = ctx.rows.join(ctx.arrivals, "file_name")
-    master = VersionedTable(spark, master_dir or scratch_path(spark, "parcel_master"), merges.PARCEL_MASTER_SCHEMA)
-    files = ctx.arrivals.select(
-        "file_name", "arrived_at", F.date_format("arrived_at", "yyyy-MM").alias("month")
-    ).checkpoint()
-    months = sorted(r["month"] for r in files.select("month").distinct().collect())
-    for month in months:
-        # One month of file names at a time reaches the driver, in arrival order.
-        names = [
-            r["file_name"]
-            for r in files.where(F.col("month") == month).orderBy("arrived_at", "file_name").collect()
-        ]
-        merge_manifest_files(master, rows, names)
-    return merges.parcel_master_view(master.read())
+    arrivals = ctx.arrivals if since is None else ctx.arrivals.where(F.col("arrived_at") >= F.lit(since))
+    path = master_dir or scratch_path(spark, "parcel_master")
+    merge_manifest_files(ctx.rows.join(arrivals, "file_name"), path)
+    return read_parcel_master(spark, path)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tracklink.functions import json_fields as J
 from tracklink.operators.acks import with_rejection
 from tracklink.operators.statuses import REPORT_COLUMNS, is_success, shipment_report
-from tracklink.sources.versioned import VersionedTable
 from tracklink.streaming.inbox import read_outputs
 
 STATUS_SCHEMA = (
@@ -59,13 +58,6 @@ def status_report_stream(
     return spark.read.schema(report.schema).parquet(out_dir).select(*REPORT_COLUMNS)
 
 
-def combine_latest(current: DataFrame, new: DataFrame) -> DataFrame:
-    a, b = current.alias("a"), new.alias("b")
-    return a.join(b, ["shop_key", "process_status_id"], "full_outer").select(
-        "shop_key", "process_status_id", F.greatest("a.last", "b.last").alias("last")
-    )
-
-
 def latest_status_view(latest: DataFrame) -> DataFrame:
     fields = J.fields_map(F.col("last.body"))
     return latest.select(
@@ -84,12 +76,12 @@ def latest_status_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the current answer per polled process; upsert changed keys into a stored table.
+    """Keep the current answer per polled process; store the keys that each batch changed.
 
     A streaming aggregation keeps ``max(struct(polled_at, body))`` per key in
-    the state store; in update mode each batch upserts only the keys it
-    changed.  A batch replayed after a crash is merged again, which changes
-    nothing, and so brings its state store up to date.
+    the state store; in update mode each batch writes only the keys it
+    changed, to its own folder below ``table_dir``, and the latest answer of
+    a key wins on reading.  A batch replayed after a crash overwrites its folder.
     """
     answers = _source(spark, status_dir, STATUS_SCHEMA, max_files_per_trigger).where(
         is_success(F.col("http_status")) & J.is_json_object(F.col("body"))
@@ -97,10 +89,9 @@ def latest_status_stream(
     latest = answers.groupBy("shop_key", "process_status_id").agg(
         F.max(F.struct("polled_at", "body")).alias("last")
     )
-    table = VersionedTable(spark, table_dir, LATEST_SCHEMA)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, combine_latest)
+        changed.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     query = (
         latest.writeStream.outputMode("update")
@@ -110,7 +101,8 @@ def latest_status_stream(
         .start()
     )
     query.awaitTermination()
-    return latest_status_view(table.read())
+    stored = read_outputs(spark, table_dir, ("shop_key", "process_status_id", "last"), LATEST_SCHEMA)
+    return latest_status_view(stored.groupBy("shop_key", "process_status_id").agg(F.max("last").alias("last")))
 
 
 def ack_rejection_monitor(

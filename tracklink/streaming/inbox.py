@@ -23,26 +23,27 @@ CONSUME_COLUMNS = ("file_name", "shop_key", "item_id", "order_id", "parcel_numbe
 CONSUME_SCHEMA = (
     "file_name STRING, shop_key STRING, item_id STRING, order_id BIGINT, parcel_number STRING, line_no INT"
 )
+#: A batch names its files to the reader, so their number is bounded, on the first run over a full inbox as well.
+FILES_PER_BATCH = 1000
 SHIP_ONCE_COLUMNS = ("shop_key", "item_id", "order_id", "parcel_number", "file_name", "line_no")
 SHIP_ONCE_SCHEMA = (
     "shop_key STRING, item_id STRING, order_id BIGINT, parcel_number STRING, file_name STRING, line_no INT"
 )
 
 
-def new_files(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def new_files(spark: SparkSession, inbox: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of newly arrived ``*.csv`` files of the inbox: path, name and modification time."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox).select("path", "modificationTime")
 
 
 def batch_parcels(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Parcels of the files of one micro-batch (the file list is metadata, a handful of rows)."""
+    """Parcels of the files of one micro-batch (at most the files of one batch are listed)."""
     paths = [r["path"] for r in files.select("path").collect()]
     return parcel_ops.load_parcels(manifests.manifest_rows(manifests.read_manifest_folder(spark, paths)))
 
@@ -61,7 +62,7 @@ def run_inbox_stream(
     inbox: str,
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
     """Process every file not seen yet, in batches, then stop (``availableNow``)."""
     query = (
@@ -80,7 +81,7 @@ def consume_manifests(
     open_items: DataFrame,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Match each newly arrived file on its own against the current open items.
 
@@ -105,7 +106,7 @@ def ship_once(
     arrivals: DataFrame | None,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Confirm each shop's item once for all time, from the earliest file that matches it.
 
@@ -122,7 +123,7 @@ def ship_once(
                 F.element_at(F.split("path", "/"), -1).alias("file_name"),
                 F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
             )
-            # One row per file of this micro-batch, whose listing Spark already holds.
+            # One row per file of this micro-batch, so no more than max_files_per_trigger.
             parcels = parcels.join(F.broadcast(times), "file_name")
         # An item row's first pair is its first parcel by arrival, file and line.
         first_parcels = matching.best_parcels(parcels, lead=("arrived_at",))
@@ -146,7 +147,7 @@ def hourly_arrivals(
     arrivals: DataFrame,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Files, data lines and usable parcels per hour of arrival, over every file ever received.
 
