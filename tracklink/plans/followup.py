@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.operators import (
-    confirmations, matching, recovery, reexports, rescue, shifts, statuses, survival, timeline,
+    confirmations, matching, recovery, reexports, rescue, resends, shifts, statuses, survival, timeline,
 )
 from tracklink.plans.context import DEFAULT_PROFILE, RunContext
 from tracklink.plans.core import store_shipments
@@ -109,3 +109,8 @@ def overdue_answers_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     # Streams take a folder or a pattern; a table may be a single file.
     acks, answers = (f"{tables_dir.rstrip('/')}/{name}.parquet*" for name in ("submission_acks", "status_responses"))
     return overdue.overdue_answers(spark, acks, answers, f"{work}/seen", f"{work}/checkpoint")
+
+
+def resend_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For items confirmed more than once: how often a later send was accepted, per shop and refusal."""
+    return resends.resend_outcomes(all_confirmations(RunContext(spark, tables_dir)))
