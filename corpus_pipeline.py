@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it
-keeps with the columns they came with; the last one returns where their tokens
-lie in the training sequences.  ``run`` stores every stage's result before the
+keeps with the columns they came with; the last one returns their tokens and
+where these lie in the training sequences.  ``run`` stores every stage's result before the
 next one reads it.  Extra columns pass through whatever their names, and an
 empty table gives empty results.
 """
@@ -56,8 +56,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences; a null or empty text is one end mark."""
-    return pack(tokenize(in_small_batches(docs)).drop("ids"))
+    """Place the tokens of all documents in training sequences; a null or empty text is one end mark.
+
+    Each piece of a document carries its token ``ids``, so the pieces of a sequence in order of their offset are its content.
+    """
+    return pack(tokenize(in_small_batches(docs)))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as P
+from tracklink.llm.packing import assemble, tokenize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, n_lines int, others int"
 ITEM = "which of these seven made up questions was asked by nobody at all until today"
@@ -55,3 +56,13 @@ def test_stages_take_empty_tables(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").limit(0)
     for _, stage in P.STAGES:
         assert stage(spark, docs, tables_dir).count() == 0
+
+
+def test_sequences_hold_every_token(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    placed = P.packed(spark, docs, tables_dir).checkpoint()
+    expected = sorted(bytes(r["ids"]) for r in tokenize(docs).collect())
+    sequences = {r["sequence_id"]: bytes(r["ids"]) for r in assemble(placed).collect()}
+    found = [sequences[r["sequence_id"]][4 * r["offset"] : 4 * (r["offset"] + r["length"])] for r in placed.drop("ids").collect()]
+    assert sorted(found) == expected
+    assert sum(map(len, sequences.values())) == sum(map(len, expected))
