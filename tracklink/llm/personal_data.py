@@ -146,26 +146,27 @@ def _examples(known: DataFrame) -> DataFrame:
     return known.select(held.alias("held"), F.explode(groups).alias("e")).select("held", "e.*")
 
 
-def _chosen(candidates: DataFrame, sample_rows: int, precision: float) -> DataFrame:
+def _chosen(candidates: DataFrame, precision: float) -> DataFrame:
     """Candidates outside the base spans whose score reaches the calibrated threshold.
 
-    The trees learn from about ``sample_rows`` validated items at most, picked
-    by a hash.  The threshold is the lowest score, 0.5 at least, above which
-    ``precision`` of the examples held back are personal data.
+    The trees learn from all validated items.  Examples that look the same are
+    one row with their number as weight, so the training data grows with the
+    variety of formats, not with the number of items.  The threshold is the
+    lowest score, 0.5 at least, above which ``precision`` of the examples held
+    back are personal data.
     """
-    validated = candidates.where("label = 1")
-    draw = F.pmod(F.xxhash64("row", "start", "end"), F.lit(1 << 20)) / float(1 << 20)
-    known = validated.where(draw < sample_rows / max(validated.count(), 1)).select("before", "hit")
+    known = candidates.where("label = 1").select("before", "hit")
     made_up = candidates.sparkSession.range(1).select(F.inline(_pairs(PERSONAL)))
     examples = _examples(known).unionByName(_examples(made_up).withColumn("held", F.lit(False)))
-    sample = stored(_features(examples).coalesce(4), "personal-sample")
+    looks = _features(examples).groupBy("held", "label", *FORMAT, *CONTEXT).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    looks = stored(looks, "personal-examples")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=[*FORMAT, *CONTEXT], outputCol="features"),
-        GBTClassifier(maxIter=10, maxDepth=4, seed=1, labelCol="label"),
-    ]).fit(sample.where("NOT held"))
+        GBTClassifier(maxIter=10, maxDepth=4, seed=1, labelCol="label", weightCol="weight"),
+    ]).fit(looks.where("NOT held"))
     score = F.round(vector_to_array("probability")[1], 3)
-    ranks = model.transform(sample.where("held")).groupBy(score.alias("score")).agg(
-        F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")
+    ranks = model.transform(looks.where("held")).groupBy(score.alias("score")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")
     ).orderBy(F.desc("score")).collect()  # at most 1001 rounded scores
     right = total = 0.0
     threshold = 0.5 if not ranks else 1.0
@@ -176,7 +177,7 @@ def _chosen(candidates: DataFrame, sample_rows: int, precision: float) -> DataFr
     return model.transform(_features(candidates.where("label = 0"))).where(score >= max(threshold, 0.5))
 
 
-def find_personal_data(documents: DataFrame, sample_rows: int = 20_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(documents: DataFrame, precision: float = 0.95) -> DataFrame:
     """``doc_id``, ``base`` and ``spans`` of every row of ``documents``.
 
     ``base`` holds e-mail addresses, IPv4 addresses, payment card numbers with
@@ -196,7 +197,7 @@ def find_personal_data(documents: DataFrame, sample_rows: int = 20_000, precisio
     candidates = located.select("row", "base", F.explode("candidates").alias("c")).select(
         "row", "c.start", "c.end", "c.hit", "c.before", within.cast("double").alias("label")
     )
-    chosen = _chosen(candidates, sample_rows, precision)
+    chosen = _chosen(candidates, precision)
     more = chosen.groupBy("row").agg(F.collect_set(
         F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("alike").alias("kind"))
     ).alias("more"))
