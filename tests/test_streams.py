@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from tracklink.operators import matching
 from tracklink.streaming import answers
 from tracklink.streaming.inbox import consume_manifests, ship_once
 
@@ -56,6 +59,33 @@ def test_a_full_inbox_is_read_in_bounded_batches(spark, workdir):
         assert spark.read.parquet(os.path.join(out, batch)).select("file_name").distinct().count() <= 3
 
 
+def test_a_run_matches_all_its_batches_at_once(spark, workdir, monkeypatch):
+    inbox, out, checkpoint = (os.path.join(workdir, name) for name in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    runs, assign = [], matching.assign_tracking_numbers
+    monkeypatch.setattr(matching, "assign_tracking_numbers", lambda *args, **kwargs: runs.append(1) or assign(*args, **kwargs))
+    names = ["a+b.csv", "export (1).csv", "export[2].csv", "50%25.csv", "plain.csv"]
+    for k, name in enumerate(names):
+        _write(inbox, name, [f"000{k};1_a;1000AA"], dt.datetime(2024, 1, 3, k))
+        if k in (3, 4):  # the second run finds one new file
+            found = consume_manifests(spark, inbox, _open_items(spark), out, checkpoint, max_files_per_trigger=1)
+    assert {r.file_name: r.parcel_number for r in found.collect()} == {name: f"000{k}" for k, name in enumerate(names)}
+    assert len(runs) == 2
+
+
+def test_a_corrected_file_is_read_again(spark, workdir):
+    inbox, out, checkpoint = (os.path.join(workdir, name) for name in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    _write(inbox, "good.csv", ["0001;1_a;1000AA"], dt.datetime(2024, 1, 3))
+    with open(os.path.join(inbox, "bad.csv"), "w") as f:
+        f.write("parcel_number;recipient_zip\n0002;2000BB\n")
+    with pytest.raises(Exception, match="bad.csv lacks"):
+        consume_manifests(spark, inbox, _open_items(spark), out, checkpoint, max_files_per_trigger=1)
+    _write(inbox, "bad.csv", ["0002;2_b;2000BB"], dt.datetime(2024, 1, 4))
+    found = consume_manifests(spark, inbox, _open_items(spark), out, checkpoint, max_files_per_trigger=1)
+    assert sorted((r.file_name, r.parcel_number) for r in found.collect()) == [("bad.csv", "0002"), ("good.csv", "0001")]
+
+
 def test_ship_once_keeps_the_first_file(spark, workdir):
     inbox = os.path.join(workdir, "inbox")
     os.makedirs(inbox)

@@ -34,47 +34,55 @@ def _literal(path: str) -> str:
     return re.sub(r"([\\[\]{}*?])", r"\\\1", path)
 
 
-def read_manifest_folder(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
-    """Read every ``*.csv`` file directly in a folder (or the given files) as numbered lines.
-
-    Returns ``(file_name, line_no, line)`` with ``line_no`` 1 for the header.
-    The text is scanned once, into a table below the checkpoint folder that
-    keeps each line's file block and row id.  Rows of a block are in file order
-    with consecutive ids, so a count per block gives every block its first
-    line number.  No file is ever loaded into a single task as a whole.  A
-    folder without CSV files gives no rows; a missing folder or file fails.
-    """
-    paths = [folder] if isinstance(folder, str) else [_literal(path) for path in folder]
-    if not paths:
-        return spark.createDataFrame([], LINES_SCHEMA)
+def text_lines(text: DataFrame) -> DataFrame:
+    """Lines read with Spark's text source, with the file and the file block that each comes from."""
     # The metadata column holds the name as in a URL, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    scanned = (
-        spark.read.option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .text(paths)
-        .select(
-            F.col("value").alias("line"),
-            name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+    return text.select(
+        F.col("value").alias("line"),
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
     )
-    stored = scratch_path(spark, "manifest_lines")
-    scanned.write.parquet(stored)
-    raw = spark.read.schema(scanned.schema).parquet(stored)
-    splits = raw.groupBy("file_name", "block_start").agg(
+
+
+def numbered_lines(stored: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of stored :func:`text_lines` with a ``row_id`` that increases within each task.
+
+    Rows of a block are in file order with consecutive ids, so a count per
+    block gives every block its first line number.  No file is ever loaded into
+    a single task as a whole.
+    """
+    splits = stored.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows")
     )
     before = Window.partitionBy("file_name").orderBy("block_start")
     splits = splits.withColumn("first_line", F.sum("rows").over(before) - F.col("rows") + 1)
-    return raw.join(splits, ["file_name", "block_start"]).select(
+    return stored.join(splits, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("first_line") + F.col("row_id") - F.col("first_row")).cast("int").alias("line_no"),
         "line",
     )
 
 
+def read_manifest_folder(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
+    """Read every ``*.csv`` file directly in a folder (or the given files) as numbered lines.
+
+    Returns ``(file_name, line_no, line)`` with ``line_no`` 1 for the header.
+    The text is scanned once, into a table below the checkpoint folder that
+    keeps each line's file block and row id.  A folder without CSV files gives
+    no rows; a missing folder or file fails.
+    """
+    paths = [folder] if isinstance(folder, str) else [_literal(path) for path in folder]
+    if not paths:
+        return spark.createDataFrame([], LINES_SCHEMA)
+    text = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false").text(paths)
+    scanned = text_lines(text).drop("modified_at").withColumn("row_id", F.monotonically_increasing_id())
+    stored = scratch_path(spark, "manifest_lines")
+    scanned.write.parquet(stored)
+    return numbered_lines(spark.read.schema(scanned.schema).parquet(stored))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(
         "file_name", split_fields(F.col("line")).alias("names")
