@@ -101,6 +101,18 @@ def test_ship_once_keeps_the_first_file(spark, workdir):
     assert ship_once(spark, inbox, items, None, out, ckpt).count() == 2
 
 
+def test_the_earliest_file_wins_over_the_batches_of_a_run(spark, workdir):
+    inbox, out, checkpoint = (os.path.join(workdir, name) for name in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    for k in range(3):
+        _write(inbox, f"f{k}.csv", [f"000{k};1_a;1000AA"], dt.datetime(2024, 1, 3, k))
+    # The carrier's own times are the other way round than those of the files.
+    times = [(f"f{k}.csv", dt.datetime(2024, 1, 2, 9 - k)) for k in range(3)]
+    arrivals = spark.createDataFrame(times, "file_name STRING, arrived_at TIMESTAMP_NTZ")
+    found = ship_once(spark, inbox, _open_items(spark), arrivals, out, checkpoint, max_files_per_trigger=1)
+    assert [(r.item_id, r.file_name) for r in found.collect()] == [("a", "f2.csv")]
+
+
 def test_rejection_monitor_counts_late_acks(spark, workdir):
     from tracklink.streaming.answers import ACK_SCHEMA, ack_rejection_monitor
 
