@@ -7,7 +7,7 @@ import pytest
 
 from tracklink.operators import matching
 from tracklink.streaming import answers
-from tracklink.streaming.inbox import consume_manifests, ship_once
+from tracklink.streaming.inbox import consume_manifests, hourly_arrivals, ship_once
 
 HEADER = "parcel_number;parcel_reference1;recipient_zip"
 
@@ -113,6 +113,19 @@ def test_the_earliest_file_wins_over_the_batches_of_a_run(spark, workdir):
     assert [(r.item_id, r.file_name) for r in found.collect()] == [("a", "f2.csv")]
 
 
+def test_hours_add_up_over_batches_and_runs(spark, workdir):
+    inbox, out, checkpoint = (os.path.join(workdir, name) for name in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    times = [(f"f{k}.csv", dt.datetime(2024, 1, 3, 8 + k // 3, k)) for k in range(4)]
+    arrivals = spark.createDataFrame(times, "file_name STRING, arrived_at TIMESTAMP_NTZ")
+    for k, (name, when) in enumerate(times):
+        _write(inbox, name, ["0001;1_a;1000AA", "0002;none;1000AA"], when)
+        if k > 1:
+            found = hourly_arrivals(spark, inbox, arrivals, out, checkpoint, max_files_per_trigger=1)
+    assert sorted((r.window_start.hour, r.files, r.data_lines, r.parcels) for r in found.collect()) == [(8, 3, 6, 3), (9, 1, 2, 1)]
+    assert all(name.startswith("batch_id=") for name in os.listdir(out)) and len(os.listdir(out)) == 4
+
+
 def test_rejection_monitor_counts_late_acks(spark, workdir):
     from tracklink.streaming.answers import ACK_SCHEMA, ack_rejection_monitor
 
