@@ -96,3 +96,15 @@ def test_blank_data_lines_are_rows(spark, workdir):
     _write(workdir, "b.csv", ["parcel_number;parcel_reference1;recipient_zip", "1;2;3", "", "4;5;6"])
     rows = manifest_rows(read_manifest_folder(spark, workdir)).orderBy("line_no").collect()
     assert [r.parcel_number for r in rows] == ["1", None, "4"]
+
+
+def test_a_reference_is_computed_once_per_row(spark):
+    from tracklink.operators.parcels import load_parcels
+
+    lines = spark.createDataFrame(
+        [("f.csv", 2, "p1", "a_21", "z"), ("f.csv", 3, "p2", "x", "z"), ("f.csv", 4, "p3", None, "z")],
+        "file_name STRING, line_no INT, parcel_number STRING, backwards STRING, recipient_zip STRING",
+    )
+    parcels = load_parcels(lines.selectExpr("* EXCEPT (backwards)", "reverse(backwards) AS parcel_ref"))
+    assert parcels._jdf.queryExecution().optimizedPlan().toString().count("reverse(") == 1
+    assert [(r.parcel_number, r.order_id, r.item_refs) for r in parcels.collect()] == [("p1", 12, ["a"])]
