@@ -85,6 +85,16 @@ def test_batches_note_files_without_their_lines(spark, workdir):
     assert [len(batch) for batch in noted] == [2, 2]
 
 
+def test_ship_once_notes_files_and_takes_their_times(spark, workdir):
+    inbox, out, checkpoint = (os.path.join(workdir, name) for name in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    for k in range(3):
+        _write(inbox, f"f{k}.csv", [f"000{k};1_a;1000AA"] * 20, dt.datetime(2024, 1, 3, 9 - k))
+    found = ship_once(spark, inbox, _open_items(spark), None, out, checkpoint, max_files_per_trigger=1)
+    assert [(r.item_id, r.file_name) for r in found.collect()] == [("a", "f2.csv")]
+    assert [spark.read.parquet(os.path.join(checkpoint, "received", str(batch))).count() for batch in range(3)] == [1, 1, 1]
+
+
 def test_a_corrected_file_is_read_again(spark, workdir):
     inbox, out, checkpoint = (os.path.join(workdir, name) for name in ("inbox", "out", "ckpt"))
     os.makedirs(inbox)
