@@ -91,3 +91,28 @@ def test_rescue_needs_two_agreements(spark):
     assert {(r["item_id"], r["parcel_number"], r["agreements"]) for r in found} == {
         ("i0", "P0", 2), ("i1", "P2", 3), ("i2", "P3", 2), ("i5", "P7", 2), ("i8", "P5", 2)
     }
+
+
+def test_recovery_parses_the_confirmations_once(spark, workdir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tracklink.operators import recovery
+    from tracklink.plans import followup
+
+    tables = {
+        "shop_settings": "shop_key STRING", "run_profiles": "profile STRING", "order_headers": "order_ref STRING",
+        "submission_acks": "shop_key STRING, item_id STRING, parcel_number STRING, sent_at TIMESTAMP_NTZ, http_status INT, body STRING",
+        "status_responses": "shop_key STRING, process_status_id BIGINT, polled_at TIMESTAMP_NTZ, http_status INT, body STRING",
+    }
+    tables["resend_acks"] = tables["submission_acks"]
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{workdir}/{name}.parquet")
+    shipments = spark.createDataFrame(
+        [("s", "a", "0001", 1, "{}")], "shop_key STRING, item_id STRING, parcel_number STRING, request_seq BIGINT, body STRING"
+    )
+    monkeypatch.setattr(followup, "store_shipments", lambda ctx, path: shipments)
+    given, actions = [], recovery.recovery_actions
+    monkeypatch.setattr(recovery, "recovery_actions", lambda ships, processes: given.append(processes) or actions(ships, processes))
+    found = followup.recovery_run(spark, workdir, out_root=f"{workdir}/out").select("action", "item_id", F.col("seq").cast("int"))
+    assert [tuple(row) for row in found.collect()] == [("send", "a", 1)]
+    assert given[0].inputFiles() and all("/out/processes/" in name for name in given[0].inputFiles())

@@ -36,7 +36,9 @@ def recovery_run(
     root = out_root or scratch_path(spark, "recovery")
     shipments = store_shipments(ctx, f"{root}/shipments")
     latest = statuses.latest_process_status(ctx.tables.status_responses)
-    processes = recovery.item_processes(all_confirmations(ctx), latest)
+    # The actions read the processes several times; stored, the answers are parsed once.
+    sinks.write_table(recovery.item_processes(all_confirmations(ctx), latest), f"{root}/processes")
+    processes = spark.read.parquet(f"{root}/processes")
     sinks.write_table(recovery.recovery_actions(shipments, processes), f"{root}/actions")
     actions = spark.read.parquet(f"{root}/actions")
     sinks.write_outbox(
