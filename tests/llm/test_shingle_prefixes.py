@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from tracklink.llm.ngram_join import _all_shingles, _rare_prefixes, shares_prefix, similar_groups
+from tracklink.llm.ngram_join import _all_shingles, _rare_prefixes, _shared_elsewhere, shares_prefix, similar_groups
 
 
 def test_similar_sets_share_prefixes_of_any_length():
@@ -24,6 +24,22 @@ def test_similar_sets_share_prefixes_of_any_length():
     assert passed[1] > passed[4] > passed[16]
 
 
+def test_shingles_shared_within_and_between_slices_are_counted_once(spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 1 << 63, 400).astype(np.uint64)
+    sets = [np.unique(rng.choice(values, rng.integers(0, 40))) for _ in range(60)]
+    sets[7] = sets[0]
+    rows = [(k, bytearray(s.tobytes())) for k, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "name long, shingles binary")
+    holders = {v: sum(v in s for s in sets) for v in values}
+    expected = {k: sum(holders[v] > 1 for v in s) for k, s in enumerate(sets)}
+    for partitions in (1, 7, 60):
+        counted = {r["name"]: r["shared"] for r in _shared_elsewhere(table.repartition(partitions, "name"), 5).collect()}
+        assert {k: counted.get(k, 0) for k in expected} == expected
+    same = table.where("name in (0, 7)").selectExpr("0L name", "shingles").repartition(2)
+    assert not any(r["shared"] for r in _shared_elsewhere(same, 5).collect())
+
+
 def test_documents_with_more_candidates_must_share_more(spark):
     rng = random.Random(4)
 

@@ -7,8 +7,8 @@ The join adapts the prefix of each document to what its candidates would cost:
 1. Every document starts with a short prefix that must share several shingles
    with other documents.  Most documents share none and are done.
 2. Documents with more candidates get the longest prefix, their whole set,
-   of which the share given by the threshold must occur elsewhere.
-3. What is left is ordered by frequency, so that the few shingles that bring
+   of which the share given by the threshold must occur in others of them.
+3. The shingles of what is left are ordered by frequency, so that the few shingles that bring
    candidates together are rare ones.  How often they occur elsewhere estimates
    what a document's candidates would cost.
 4. With every doubling of that cost the prefix of a document grows by one
@@ -37,6 +37,7 @@ SHINGLE = 5
 PIVOTS = 4
 SLICE_BYTES = 1 << 17
 SLICE_SHINGLES = 1 << 18
+SLOT_SHINGLES = 1 << 21
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -47,7 +48,8 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]
         for k in range(len(piece)):
             start, end = words.bounds[k], words.bounds[k + 1]
             if end - start >= size:
-                hashes = np.unique(grams[start : end - size + 1])
+                hashes = np.sort(grams[start : end - size + 1])
+                hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
             elif end > start:  # fewer words: the whole sequence is the only shingle
                 hashes = sequence_hashes(words.hashes[start:end], end - start) ^ np.uint64(end - start)
             else:
@@ -87,58 +89,85 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
     return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, the size of its shingle set and two hashes of the set."""
+def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, the size of its shingle set, two hashes of the set and its first prefix in hash order."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(h), _set_hash(h, 1), _set_hash(h, 2)) for _, h in shingle_sets(batch["text"], size)]
-            values = np.array(rows, dtype=np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, values)], ["doc_id", "n_shingles", "set", "set2"])
-
-    return documents.mapInArrow(describe, "doc_id long, n_shingles long, set long, set2 long")
-
-
-def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(key, set, shared, total)``: short prefixes in hash order, one row per shingle.
-
-    Shingles that two sets of a slice share are counted at once, in a row of
-    their document; one row with set 0 tells the other slices.  So a frequent
-    shingle is sent once per slice, not once per document.
+            for first in range(0, batch.num_rows, 1024):
+                part, rows, prefixes = batch[first : first + 1024], [], []
+                for _, hashes in shingle_sets(part["text"], size):
+                    rows.append((len(hashes), _set_hash(hashes, 1), _set_hash(hashes, 2)))
+                    length = _missing(len(hashes), percent) + _matches_asked(len(hashes), percent)
+                    prefixes.append(hashes[:length].tobytes())
+                values = np.array(rows, dtype=np.int64).reshape(-1, 3).T
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], *map(pa.array, values), pa.array(prefixes, pa.binary())],
+                    ["doc_id", "n_shingles", "set", "set2", "prefix"],
+                )
+
+    return documents.mapInArrow(describe, "doc_id long, n_shingles long, set long, set2 long, prefix binary")
+
+
+def _shared_elsewhere(sets: DataFrame, slots: int) -> DataFrame:
+    """``(name, shared)``: how many shingles of each set another set has too.
+
+    ``sets`` has a long ``name`` and binary ``shingles``; sets of one name are equal,
+    and their counts are added up.  Sets that share nothing may have no row.
+    Shingles are dealt to ``slots`` groups and travel in blocks, not in rows.
+    Those that two sets of a slice share are counted at once, and only two
+    entries, of no set, tell the other slices.  So a frequent shingle is sent
+    twice per slice, not once per document.  Only 32 bits of a shingle are
+    compared within its group, so a few too many may be counted, never too few.
     """
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
-            for _, hashes in shingle_sets(batch["text"], size):
-                if len(hashes):
-                    length = _missing(len(hashes), percent) + _matches_asked(len(hashes), percent)
-                    found.append((_set_hash(hashes, 1), hashes[:length].copy()))
-                    held += len(found[-1][1])
+            for name, value in zip(batch["name"].to_pylist(), batch["shingles"], strict=True):
+                found.append((name, np.frombuffer(value.as_buffer(), np.uint64)))
+                held += len(found[-1][1])
                 if held >= SLICE_SHINGLES:
-                    yield combined(found)
+                    yield dealt(found)
                     found, held = [], 0
-        if found:
-            yield combined(found)
-
-    def combined(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        sizes = np.array([len(h) for _, h in found])
-        own = np.array([s for s, _ in found], dtype=np.int64)
-        sets = np.repeat(own, sizes)
-        keys = np.concatenate([h for _, h in found]).view(np.int64)
-        order = np.argsort(keys, kind="stable")
-        shared, first = _shared(keys[order], sets[order])
-        rows = np.zeros(len(keys), dtype=bool)
-        rows[order] = shared
-        local = np.add.reduceat(rows, np.cumsum(sizes) - sizes, dtype=np.int64)
-        told = keys[order][first & shared]
-        key = np.concatenate([keys[~rows], told, own])
-        return pa.RecordBatch.from_pydict({
-            "key": key,
-            "set": np.concatenate([sets[~rows], np.zeros(len(told), np.int64), own]),
-            "shared": np.concatenate([np.zeros(len(key) - len(own), np.int32), local.astype(np.int32)]),
-            "total": np.concatenate([np.zeros(len(key) - len(own), np.int32), sizes.astype(np.int32)]),
-        })
-
-    return documents.mapInArrow(emit, "key long, set long, shared int, total int")
+        if held:
+            yield dealt(found)
+
+    def dealt(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        names = np.repeat(np.array([n for n, _ in found], dtype=np.int64), [len(h) for _, h in found])
+        keys = np.concatenate([h for _, h in found])
+        order = np.argsort(keys)
+        keys, names = keys[order], names[order]
+        shared, first = _shared(keys, names)
+        own, counts = np.unique(names[shared], return_counts=True)
+        told, alone = keys[first & shared], keys[~shared]
+        keys = np.concatenate([alone, told, told, own.view(np.uint64)])
+        # Two names for each shingle told: whatever set has it elsewhere, another one has it too.
+        names = np.concatenate([names[~shared], np.repeat(np.arange(2), len(told)), own])
+        counted = np.repeat(np.array([0, -1], np.int32), [len(alone), 2 * len(told)])
+        counted = np.concatenate([counted, counts.astype(np.int32)])
+        slot = (mix(keys) % np.uint64(slots)).astype(np.int32)
+        order = np.argsort(slot, kind="stable")
+        starts = np.flatnonzero(np.diff(slot[order], prepend=-1))
+        columns = [keys.astype(np.uint32), names, counted]
+        blocks = [[part.tobytes() for part in np.split(c[order], starts[1:])] for c in columns]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(slot[order][starts]), *(pa.array(b, pa.binary()) for b in blocks)], ["slot", "keys", "names", "counted"]
+        )
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, names, counted = (
+            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("names", np.int64), ("counted", np.int32))
+        )
+        local = counted > 0
+        order = np.flatnonzero(~local)
+        order = order[np.argsort(keys[order])]
+        if len(order):
+            order = order[_shared(keys[order], names[order])[0] & (counted[order] == 0)]
+        found, at = np.unique(np.concatenate([names[order], names[local]]), return_inverse=True)
+        weights = np.concatenate([np.ones(len(order)), counted[local]])
+        return pa.table({"name": found, "shared": np.bincount(at, weights, len(found)).astype(np.int64)})
+
+    blocks = sets.mapInArrow(deal, "slot int, keys binary, names binary, counted binary")
+    return blocks.groupBy("slot").applyInArrow(count, "name long, shared long").groupBy("name").agg(F.sum("shared").alias("shared"))
 
 
 def _shared(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,39 +178,6 @@ def _shared(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(mixed, np.diff(np.append(starts, len(keys)))), first
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by key to ``(set, shared, total)``; a key may go on in the next batch."""
-    rest = None
-    for batch in _then_none(batches):
-        if batch is not None:
-            columns = [batch[name].to_numpy() for name in ("key", "set", "shared", "total")]
-            columns = columns if rest is None else [np.concatenate(pair) for pair in zip(rest, columns, strict=True)]
-            cut = np.searchsorted(columns[0], columns[0][-1]) if len(columns[0]) else 0
-            rest = [c[cut:] for c in columns]
-            columns = [c[:cut] for c in columns]
-        else:
-            columns = rest
-        if columns is None or not len(columns[0]):
-            continue
-        keys, sets, counted, totals = columns
-        prefix = totals == 0
-        shared = np.zeros(len(keys), dtype=np.int64)
-        if prefix.any():
-            shared[prefix] = _shared(keys[prefix], sets[prefix])[0]
-        found = (shared + counted > 0) | ~prefix
-        names, at = np.unique(sets[found], return_inverse=True)
-        yield pa.RecordBatch.from_pydict({
-            "set": names,
-            "shared": np.bincount(at, (shared + counted)[found]).astype(np.int64),
-            "total": np.bincount(at, totals[found]).astype(np.int64),
-        })
-
-
-def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def _all_shingles(documents: DataFrame, size: int) -> DataFrame:
     """``doc_id`` and its whole set as sorted 64-bit values."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,9 +196,11 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch[first : first + 512]
             sets = [np.frombuffer(value.as_buffer(), np.int64) for value in part["shingles"]]
             sizes = [len(s) for s in sets]
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": np.repeat(part["doc_id"].to_numpy(), sizes), "key": np.concatenate(sets) if sets else np.zeros(0, np.int64)}
-            )
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
+                "n_shingles": np.repeat(np.array(sizes, np.int64), sizes),
+                "key": np.concatenate(sets) if sets else np.zeros(0, np.int64),
+            })
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -215,14 +213,13 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     Shingles of one document only take up places of the prefix without a row;
     a document of which too few occur elsewhere has no row at all.
     """
-    rows = sets.mapInArrow(_explode, "doc_id long, key long")
+    rows = sets.mapInArrow(_explode, "doc_id long, n_shingles long, key long")
     frequency = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     live = rows.join(frequency, "key")
     asked = F.ceil(F.col("n_shingles") * percent / 100)
-    ranked = live.join(sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles")), "doc_id")
     by_document = Window.partitionBy("doc_id")
     return (
-        ranked.withColumn("live", F.count(F.lit(1)).over(by_document))
+        live.withColumn("live", F.count(F.lit(1)).over(by_document))
         .withColumn("rank", F.row_number().over(by_document.orderBy("n", "key")))
         .where(F.col("rank") <= F.col("live") - asked + 1)
         .withColumn("candidates", F.sum(F.col("n") - 1).over(by_document))
@@ -313,27 +310,25 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = SHINGLE)
     with equal sets form one class that is compared once.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(_sets(documents, size), "shingle-sets")
+    sets = stored(_sets(documents, size, percent), "shingle-sets")
     kind = ["set", "set2", "n_shingles"]
-    classes = stored(sets.where("n_shingles > 0").groupBy(*kind).agg(F.min("doc_id").alias("class")), "shingle-classes")
-
-    slots = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = (
-        _prefixes(documents, size, percent).repartition(slots, "key").sortWithinPartitions("key")
-        .mapInArrow(_count_shared, "set long, shared long, total long")
-        .groupBy("set").agg(F.sum("shared").alias("shared"), F.sum("total").alias("total"))
-    )
-    # Copies count their prefix once each, so shares are compared.  The partner may be smaller and be asked for less.
-    n = F.col("n_shingles")
-
-    def missing(count):
-        return count - F.ceil(count * percent / 100)
-
-    length = missing(n) + 1 + F.floor(missing(n) / 4)
-    least = 1 + F.floor(missing(F.ceil(n * percent / 100)) / 4)
-    costly = classes.join(counted, "set").where(F.col("shared") * length >= F.col("total") * least)
-    wanted = documents.join(costly.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-    whole = stored(_all_shingles(wanted, size), "shingle-lists")
+    classes = sets.where("n_shingles > 0").groupBy(*kind).agg(F.min("doc_id").alias("class"), F.count(F.lit(1)).alias("copies"))
+    classes = stored(classes, "shingle-classes")
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    slots = max(4 * partitions, total // SLOT_SHINGLES)
+
+    # Copies count their prefix once each.  The partner may be smaller and be asked for less.
+    counted = _shared_elsewhere(sets.select(F.col("set").alias("name"), F.col("prefix").alias("shingles")), slots)
+    asked = F.ceil(F.col("n_shingles") * percent / 100)
+    least = 1 + F.floor((asked - F.ceil(asked * percent / 100)) / 4)
+    costly = classes.join(counted.withColumnRenamed("name", "set"), "set").where(F.col("shared") >= F.col("copies") * least)
+    # Stored first, a list of documents is known to be short, and the texts and sets need not be shuffled to meet it.
+    costly = stored(costly.select(F.col("class").alias("doc_id"), asked.alias("asked")), "costly-documents")
+    whole = stored(_all_shingles(documents.join(costly.select("doc_id"), "doc_id", "left_semi"), size), "shingle-lists")
+    counted = _shared_elsewhere(whole.select(F.col("doc_id").alias("name"), "shingles"), slots).withColumnRenamed("name", "doc_id")
+    likely = stored(counted.join(costly, "doc_id").where("shared >= asked").select("doc_id"), "likely-documents")
+    whole = stored(whole.join(likely, "doc_id", "left_semi"), "shingle-lists")
     links = _link(_rare_prefixes(whole, percent), whole, percent)
 
     named = sets.join(classes, kind, "left")
