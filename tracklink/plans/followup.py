@@ -71,9 +71,9 @@ def parcel_rescue(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_P
 def shipment_timeline(spark: SparkSession, tables_dir: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
     """Everything that happened to each open item, numbered in time order, for customer service."""
     ctx = RunContext(spark, tables_dir, profile)
-    return timeline.shipment_timeline(
-        ctx.open_items, ctx.parcels, ctx.arrivals, all_confirmations(ctx), ctx.tables.status_responses
-    )
+    acks, answers = all_confirmations(ctx), ctx.tables.status_responses
+    rows = sum(table.count() for table in (ctx.tables.order_items, ctx.tables.manifest_lines, acks, answers))
+    return timeline.shipment_timeline(ctx.open_items, ctx.parcels, ctx.arrivals, acks, answers, rows)
 
 
 def confirmation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
